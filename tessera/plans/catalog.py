@@ -377,3 +377,81 @@ def export_tiles(spark: SparkSession, root: str, target: str | None = None) -> D
 def decoded_store(store: DataFrame) -> DataFrame:
     """Store rows with their decoded pixels (null when unreadable)."""
     return decode_tiles(store.select("key", "z", "x", "y", "png"), G, ("key", "z", "x", "y")).drop("png_state")
+
+
+# ---- streams --------------------------------------------------------------------------------
+# Each stream reads its table file from ``root`` as a file stream (the table is
+# one file, so one batch), runs to the end of what is available and returns
+# the sink read back.  Checkpoints live under a fresh work folder.
+
+
+def _feed_stream(spark: SparkSession, root: str):
+    from tessera.streaming import feeds
+
+    return feeds.read_feed_stream(spark, root, glob="height_samples.parquet")
+
+
+def ingest_height_files_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the height-file listing as a stream; returns the staging table."""
+    from tessera.streaming import feeds
+
+    work = work_dir(spark, "stage-stream")
+    files = feeds.read_listing_stream(spark, root, glob="hgt_files.parquet")
+    feeds.stage_file_stream(spark, files, f"{work}/staging", f"{work}/checkpoint", G)
+    return StagingTable(spark, f"{work}/staging").cells().select("path", "lat", "lng", "size", "heights")
+
+
+def ingest_samples_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed into clean readings and a quarantine; returns the clean table."""
+    from tessera.streaming import feeds
+
+    work = work_dir(spark, "samples-stream")
+    feeds.ingest_samples(spark, _feed_stream(spark, root), f"{work}/out", f"{work}/checkpoint", G)
+    return spark.read.parquet(f"{work}/out/clean").select(*[f.name for f in read_height_samples(spark, root).schema])
+
+
+def stream_sample_mosaic(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain the feed's pixel mosaic from the stream; returns the mosaic table."""
+    from tessera.streaming import feeds
+
+    work = work_dir(spark, "mosaic-stream")
+    feeds.maintain_sample_mosaic(spark, _feed_stream(spark, root), f"{work}/mosaic", f"{work}/checkpoint", G)
+    return spark.read.parquet(f"{work}/mosaic").select("z", "x", "y", "px", "py", "h", "n_readings")
+
+
+def stream_band_counts_per_tile(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain per-tile band counts of the feed mosaic from the stream."""
+    from tessera.streaming import feeds
+
+    work = work_dir(spark, "bands-stream")
+    feeds.maintain_sample_mosaic(
+        spark, _feed_stream(spark, root), f"{work}/mosaic", f"{work}/checkpoint", G, band_root=f"{work}/bands", palette=P
+    )
+    return spark.read.parquet(f"{work}/bands").select("z", "x", "y", "band", "n_pixels")
+
+
+def stream_latest_height_per_position(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the newest height of each position from the stream; returns the keyed table."""
+    from tessera.streaming import feeds
+
+    work = work_dir(spark, "latest-stream")
+    feeds.maintain_latest_heights(spark, _feed_stream(spark, root), f"{work}/latest", f"{work}/checkpoint", G)
+    return spark.read.parquet(f"{work}/latest").select("lat", "lng", "r", "c", "h", "observed_at", "n_readings")
+
+
+def stream_late_sample_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Daily per-cell counts by measurement time with a watermark that drops late readings."""
+    from tessera.streaming import feeds
+
+    work = work_dir(spark, "late-stream")
+    feeds.late_sample_windows(spark, _feed_stream(spark, root), f"{work}/windows", f"{work}/checkpoint", G)
+    return spark.read.parquet(f"{work}/windows").drop("day")
+
+
+def stream_tiles_touched(spark: SparkSession, root: str) -> DataFrame:
+    """Tiles and ancestors touched by the streamed feed, with their first arrival."""
+    from tessera.streaming import feeds
+
+    work = work_dir(spark, "touched-stream")
+    feeds.maintain_touched_tiles(spark, _feed_stream(spark, root), f"{work}/touched", f"{work}/checkpoint", G)
+    return spark.read.parquet(f"{work}/touched").select("z", "x", "y", "first_received")

@@ -1,0 +1,60 @@
+"""Keyed Parquet tables updated in place, one partition at a time.
+
+``upsert_partitions`` replaces the rows of the given keys and keeps every
+other row: only the partitions that receive updates are read, merged and
+rewritten (dynamic partition overwrite).  Applying the same updates twice
+gives the same table, which makes it a safe sink for streaming batches that
+may be replayed after a restart.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.session import materialize, path_exists
+
+
+def read_partitioned(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
+    """Read a partitioned table with the column types of ``like``."""
+    df = spark.read.parquet(root)
+    return df.select(*[F.col(c).cast(like.schema[c].dataType).alias(c) for c in like.columns])
+
+
+def upsert_partitions(
+    spark: SparkSession,
+    root: str,
+    updates: DataFrame,
+    keys: list[str],
+    partition_cols: list[str],
+    sort_cols: list[str] | None = None,
+) -> None:
+    """Replace the rows of ``keys`` present in ``updates``; keep all other rows.
+
+    Rows sharing a key are replaced as a set, so ``updates`` may hold several
+    rows per key (for instance one per band of a tile).  The merged partitions
+    are checkpointed before they are written back, so the write does not read
+    the files it replaces.
+    """
+    order = [*partition_cols, *(sort_cols or [])]
+    if not path_exists(spark, root):
+        (
+            updates.repartition(*partition_cols)
+            .sortWithinPartitions(*order)
+            .write.mode("overwrite")
+            .partitionBy(*partition_cols)
+            .parquet(root)
+        )
+        return
+    touched = updates.select(*partition_cols).distinct()
+    old = read_partitioned(spark, root, updates).join(touched, partition_cols, "left_semi")
+    kept = old.join(updates.select(*keys).distinct(), keys, "left_anti")
+    merged = materialize(kept.unionByName(updates))
+    (
+        merged.repartition(*partition_cols)
+        .sortWithinPartitions(*order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(root)
+    )

@@ -25,7 +25,7 @@ from tessera.functions.arrow import arrow_schema, map_in_arrow
 from tessera.functions.placement import tile_key
 from tessera.functions.png import decode_rgb, encode_rgb
 from tessera.grid import DEFAULT_GRID, Grid
-from tessera.session import materialize, path_exists
+from tessera.sources.keyed import upsert_partitions
 
 STORE_SCHEMA = T.StructType(
     [
@@ -150,28 +150,11 @@ class TileStore:
     def upsert(self, tiles: DataFrame) -> None:
         """Store (key, z, x, y, png) rows: same keys replaced whole, all other rows kept.
 
-        Only the (z, xb) partitions that receive a new key are read and rewritten,
-        with dynamic partition overwrite.  The merged rows are checkpointed first,
-        so the write no longer reads the partitions it replaces.
+        Only the (z, xb) partitions that receive a new key are read and
+        rewritten; see :func:`tessera.sources.keyed.upsert_partitions`.
         """
-        stamp = F.current_timestamp()
-        new = self._layout(tiles.select("key", "z", "x", "y", "png").withColumn("stored_at", stamp))
-        if not path_exists(self.spark, self.root):
-            self.replace(new.drop("xb"))
-            return
-        touched = new.select("z", "xb").distinct()
-        old = self.spark.read.parquet(self.root).join(touched, ["z", "xb"], "left_semi")
-        kept = old.join(new.select("key"), "key", "left_anti")
-        merged = materialize(kept.select(*new.columns).unionByName(new))
-        (
-            merged.repartition("z", "xb")
-            .sortWithinPartitions("z", "xb", "x", "y")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", "zstd")
-            .partitionBy("z", "xb")
-            .parquet(self.root)
-        )
+        new = self._layout(tiles.select("key", "z", "x", "y", "png").withColumn("stored_at", F.current_timestamp()))
+        upsert_partitions(self.spark, self.root, new, ["key"], ["z", "xb"], ["x", "y"])
 
 
 def _export_batches(root: str):
