@@ -265,11 +265,11 @@ def approx_height_quantiles_per_cell(spark: SparkSession, root: str) -> DataFram
     return sample_ops.approx_height_quantiles_per_cell(read_height_samples(spark, root), G)
 
 
-def sample_raw_tiles(samples: DataFrame) -> DataFrame:
+def sample_raw_tiles(samples: DataFrame, grid=DEFAULT_GRID) -> DataFrame:
     """Feed pixels packed into raw base tiles, plus all-sea tiles under present cells."""
-    pixels = sample_ops.sample_mosaic(samples, G)
-    tiles = present_cell_tiles(sample_ops.present_cells(samples, G), G)
-    return pack_pixels(pixels, tiles, G)
+    pixels = sample_ops.sample_mosaic(samples, grid)
+    tiles = present_cell_tiles(sample_ops.present_cells(samples, grid), grid)
+    return pack_pixels(pixels, tiles, grid)
 
 
 def render_sample_tiles(spark: SparkSession, root: str) -> DataFrame:
