@@ -106,12 +106,30 @@ def resample_rgb(rgb: np.ndarray, dst: int) -> np.ndarray:
     return out
 
 
+@functools.lru_cache(maxsize=8)
+def channel_luts(palette: Palette) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The colour table split per channel, indexed by the int16 bits XOR 0x8000."""
+    lut = colour_lut(palette)
+    return tuple(np.ascontiguousarray(lut[:, ch]).astype(np.float64) for ch in range(3))
+
+
 def render_heights(heights: np.ndarray | None, grid: Grid, palette: Palette) -> bytes:
-    """Colour an (s, s) height tile and shrink it to t x t; None means all sea."""
-    if heights is None:
+    """Colour an (s, s) height tile and shrink it to t x t; None means all sea.
+
+    Colouring is a per-channel table lookup on the raw int16 bits, and the
+    area average is linear, so each channel is resampled straight from its
+    lookup.  A tile with no land is sea whatever its size.
+    """
+    if heights is None or heights.max() <= palette.sea_level:
         return sea_tile(grid.t, palette)
-    rgb = colour_lut(palette)[heights.astype(np.int32) + 32768]
-    return resample_rgb(rgb, grid.t).tobytes()
+    idx = heights.astype("<i2", copy=False).view(np.uint16) ^ np.uint16(0x8000)
+    w = area_weights(grid.s, grid.t)
+    denom = 2 * grid.s * grid.s
+    out = np.empty((grid.t, grid.t, 3), dtype=np.uint8)
+    for ch, lut in enumerate(channel_luts(palette)):
+        acc = w @ np.take(lut, idx) @ w.T
+        out[:, :, ch] = (2 * np.rint(acc).astype(np.int64) + grid.s * grid.s) // denom
+    return out.tobytes()
 
 
 @functools.lru_cache(maxsize=8)

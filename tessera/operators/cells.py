@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.arrow import arrow_schema, map_in_arrow
 from tessera.functions.placement import floor_div
-from tessera.functions.raster import VOID, cell_array, cell_windows
+from tessera.functions.raster import VOID, cell_array, cell_windows, decode_cell
 from tessera.grid import DEFAULT_GRID, Grid
 
 FRAGMENT_SCHEMA = T.StructType(
@@ -86,16 +86,16 @@ def cover_tiles(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     )
 
 
-def _cut_batches(grid: Grid):
+def _cut_batches(grid: Grid, column: str = "heights", decode: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cols = {name: [] for name in FRAGMENT_SCHEMA.fieldNames()}
             paths = batch.column("path").to_pylist()
             lats = batch.column("lat").to_pylist()
             lngs = batch.column("lng").to_pylist()
-            heights = batch.column("heights").to_pylist()
+            heights = batch.column(column).to_pylist()
             for path, lat, lng, data in zip(paths, lats, lngs, heights):
-                cell = cell_array(data, grid)
+                cell = decode_cell(data, grid).reshape(grid.n, grid.n) if decode else cell_array(data, grid)
                 for x, y, row0, col0, n_rows, n_cols, row_off, col_off in cell_windows(lat, lng, grid):
                     cols["path"].append(path)
                     cols["z"].append(grid.zoom)
@@ -124,6 +124,19 @@ def cut_fragments(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     return map_in_arrow(cells.select("path", "lat", "lng", "heights"), _cut_batches(grid), FRAGMENT_SCHEMA)
 
 
+def cut_files(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Decode stageable height files and cut them into fragments in one pass.
+
+    The same result as ``cut_fragments(decode_cells(files))``, but each file
+    crosses into Python once, which halves the data moved for a render that
+    starts from raw files.
+    """
+    from tessera.session import spread
+    from tessera.sources.hgt import located_content
+
+    return map_in_arrow(spread(located_content(files)), _cut_batches(grid, "content", True), FRAGMENT_SCHEMA)
+
+
 CELL_STATS_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType(), False),

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from tessera.functions.raster import UNCOVERED, VOID, band_counts, pack_mask, unpack_mask
 from tessera.grid import DEFAULT_GRID, DEFAULT_PALETTE, Grid, Palette
 from tessera.functions.arrow import apply_in_arrow, arrow_schema, map_in_arrow
-from tessera.operators.cells import cut_fragments
+from tessera.operators.cells import cut_files, cut_fragments
 
 PATCH_SCHEMA = T.StructType(
     [
@@ -184,6 +184,11 @@ def raw_cell_mosaic(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     return merge_patches(fragments_as_patches(cut_fragments(cells, grid)), grid)
 
 
+def raw_file_mosaic(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Raw height files -> raw merged base tiles, decoding and cutting in one pass."""
+    return merge_patches(fragments_as_patches(cut_files(files, grid)), grid)
+
+
 def _clamp_batches(grid: Grid):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,6 +214,11 @@ def mosaic_tiles(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     return height_tiles(raw_cell_mosaic(cells, grid), grid)
 
 
+def mosaic_files(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Raw height files -> s x s height tiles, as ``mosaic_tiles`` over their decoded cells."""
+    return height_tiles(raw_file_mosaic(files, grid), grid)
+
+
 VOID_SCHEMA = T.StructType(
     [
         T.StructField("z", T.IntegerType(), False),
@@ -237,9 +247,9 @@ def _void_batches(grid: Grid):
     return run
 
 
-def void_share_per_tile(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Per base tile: covered pixels and those where every placed value is a void."""
-    return map_in_arrow(raw_cell_mosaic(cells, grid), _void_batches(grid), VOID_SCHEMA)
+def void_share_per_tile(raw_tiles: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Raw merged tiles -> covered pixels and those where every placed value is a void."""
+    return map_in_arrow(raw_tiles, _void_batches(grid), VOID_SCHEMA)
 
 
 BAND_SCHEMA = T.StructType(

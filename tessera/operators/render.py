@@ -19,6 +19,7 @@ from tessera.functions.raster import UNCOVERED, pack_mask, render_heights
 from tessera.grid import DEFAULT_GRID, DEFAULT_PALETTE, Grid, Palette
 from tessera.operators.cells import cover_tiles
 from tessera.operators.mosaic import RAW_TILE_SCHEMA
+from tessera.session import heavy_partitions
 
 RGB_TILE_SCHEMA = T.StructType(
     [
@@ -94,6 +95,9 @@ def pack_pixels(pixels: DataFrame, tiles: DataFrame | None = None, grid: Grid =
             F.lit(None).cast("int").alias("h"),
         )
         rows = rows.unionByName(markers)
+    # Pixel rows are small but each tile's render is heavy: fix the partition
+    # count so that adaptive execution does not merge all tiles into one task.
+    rows = rows.repartition(heavy_partitions(rows.sparkSession), "z", "x", "y")
     return apply_in_arrow(rows, ["z", "x", "y"], _pack_group(grid), RAW_TILE_SCHEMA)
 
 

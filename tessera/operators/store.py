@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tessera.functions.arrow import arrow_schema, map_in_arrow
 from tessera.functions.placement import parent_xy, quadrant, tile_key
 from tessera.grid import DEFAULT_GRID, DEFAULT_PALETTE, Grid, Palette
+from tessera.session import materialize
 from tessera.sources.tile_store import decode_tiles
 
 _KEY_PATTERN = r"^([0-9]+)/([0-9]+)/([0-9]+)$"
@@ -83,7 +84,8 @@ def with_png_state(store: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
 
 def tile_store_integrity(store: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Readable image, stored parent and stored (readable) children of every key."""
-    states = with_png_state(store.select("key", "z", "x", "y", "png"), grid)
+    # Decoded once and checkpointed: both the rows and their parents' child counts use it.
+    states = materialize(with_png_state(store.select("key", "z", "x", "y", "png"), grid))
     children = states.where(F.col("z") > 0).select(
         (F.col("z") - 1).alias("z"),
         parent_xy(F.col("x")).alias("x"),

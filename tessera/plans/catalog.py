@@ -19,7 +19,8 @@ from tessera.operators.deliveries import duplicate_cell_deliveries as _duplicate
 from tessera.operators.mosaic import (
     fragments_as_patches,
     merge_patches,
-    mosaic_tiles as _mosaic_tiles,
+    mosaic_files,
+    raw_file_mosaic,
     tile_band_counts,
     void_share_per_tile as _void_share,
 )
@@ -145,34 +146,33 @@ def cover_tiles(spark: SparkSession, root: str) -> DataFrame:
 
 def cut_fragments(spark: SparkSession, root: str) -> DataFrame:
     """Every staged cell cut along base-tile boundaries."""
-    return cell_ops.cut_fragments(_cells(spark, root), G)
+    return cell_ops.cut_files(read_hgt_listing(spark, root), G)
 
 
 def mosaic_tiles(spark: SparkSession, root: str) -> DataFrame:
     """All staged cells merged into base height tiles."""
-    return _mosaic_tiles(_cells(spark, root), G)
+    return mosaic_files(read_hgt_listing(spark, root), G)
 
 
 def void_share_per_tile(spark: SparkSession, root: str) -> DataFrame:
     """Covered and all-void pixels of every base tile."""
-    return _void_share(_cells(spark, root), G)
+    return _void_share(raw_file_mosaic(read_hgt_listing(spark, root), G), G)
 
 
 def base_tile_band_counts(spark: SparkSession, root: str) -> DataFrame:
     """Pixels per elevation band of every base height tile."""
-    return tile_band_counts(_mosaic_tiles(_cells(spark, root), G), P)
+    return tile_band_counts(mosaic_files(read_hgt_listing(spark, root), G), P)
 
 
 def render_base_tiles(spark: SparkSession, root: str) -> DataFrame:
     """All staged cells rendered into coloured base tiles."""
-    from tessera.operators.mosaic import raw_cell_mosaic
-
-    return render_tiles(raw_cell_mosaic(_cells(spark, root), G), G, P)
+    return render_tiles(raw_file_mosaic(read_hgt_listing(spark, root), G), G, P)
 
 
 def build_tile_pyramid(spark: SparkSession, root: str) -> DataFrame:
     """All zoom levels from the rendered base tiles."""
-    return jobs.render_pyramid(_cells(spark, root), G, P)
+    base = render_tiles(raw_file_mosaic(read_hgt_listing(spark, root), G), G, P)
+    return build_pyramid(base, G, P)
 
 
 def affected_tile_keys(spark: SparkSession, root: str, since=None) -> DataFrame:
@@ -303,9 +303,7 @@ def feed_vs_cell_difference(spark: SparkSession, root: str) -> DataFrame:
 
 def render_combined_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Base tiles from delivered cells and feed readings together, highest value winning."""
-    from tessera.operators.cells import cut_fragments as _cut
-
-    cell_patches = fragments_as_patches(_cut(_cells(spark, root), G))
+    cell_patches = fragments_as_patches(cell_ops.cut_files(read_hgt_listing(spark, root), G))
     sample_patches = sample_raw_tiles(read_height_samples(spark, root)).select(
         "z",
         "x",

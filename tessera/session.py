@@ -90,6 +90,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cores before a heavy per-row kernel when a scan gives too few splits.
+
+    A small file of large rows (a few height files, a tile store in one
+    file) yields one task.  Only then are the rows dealt round-robin over
+    the default parallelism; a large input is already split by the scan and
+    is passed through untouched.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def heavy_partitions(spark: SparkSession) -> int:
+    """Partitions for shuffles that feed heavy per-row kernels (never coalesced below this)."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and cut its lineage in the shared folder.
 

@@ -19,6 +19,7 @@ from tessera.functions.arrow import map_in_arrow
 from tessera.functions.cellname import cell_lat, cell_lng, name_is_valid
 from tessera.functions.raster import decode_cell
 from tessera.grid import DEFAULT_GRID, Grid
+from tessera.session import spread
 
 CELLS_SCHEMA = T.StructType(
     [
@@ -98,11 +99,14 @@ def decode_cells(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     ``heights`` holds n*n little-endian int16 samples, row-major, voids kept.
     The decode is a narrow map: no shuffle, one file at a time in each task.
     """
-    located = (
-        files.where(stageable(files))
-        .select("path", cell_lat(F.col("path")).alias("lat"), cell_lng(F.col("path")).alias("lng"), "content")
+    return map_in_arrow(spread(located_content(files)), _decode_batches(grid), CELLS_SCHEMA)
+
+
+def located_content(files: DataFrame) -> DataFrame:
+    """Stageable files as (path, lat, lng, content); names are parsed in Catalyst."""
+    return files.where(stageable(files)).select(
+        "path", cell_lat(F.col("path")).alias("lat"), cell_lng(F.col("path")).alias("lng"), "content"
     )
-    return map_in_arrow(located, _decode_batches(grid), CELLS_SCHEMA)
 
 
 def staged_index(files: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from tessera.functions.arrow import arrow_schema, map_in_arrow
 from tessera.functions.placement import tile_key
 from tessera.functions.png import decode_rgb, encode_rgb
 from tessera.grid import DEFAULT_GRID, Grid
+from tessera.session import spread
 from tessera.sources.keyed import upsert_partitions
 
 STORE_SCHEMA = T.StructType(
@@ -99,7 +100,7 @@ def decode_tiles(store: DataFrame, grid: Grid = DEFAULT_GRID, keep: tuple[str, .
         T.StructField("rgb", T.BinaryType(), True),
     ]
     schema = T.StructType(fields)
-    return map_in_arrow(store.select(*keep, "png"), _decode_batches(grid, schema, keep), schema)
+    return map_in_arrow(spread(store.select(*keep, "png")), _decode_batches(grid, schema, keep), schema)
 
 
 def readable_tiles(store: DataFrame, grid: Grid = DEFAULT_GRID, zoom: int | None = None) -> DataFrame:

@@ -180,6 +180,21 @@ def test_mosaic_takes_maximum_of_copies(spark):
     assert values == {0, 700}
 
 
+def test_cut_files_equals_decode_then_cut(spark):
+    rng = np.random.default_rng(11)
+    a = rng.integers(-32768, 32767, size=(SMALL.n, SMALL.n)).astype(">i2")
+    files = listing(spark, [("d/N01W002.hgt", a.tobytes()), ("d/S01E001.hgt", a.tobytes()[:100])])
+    fused = sorted(tuple(r) for r in cut_fragments_files(files))
+    two = sorted(tuple(r) for r in cut_fragments(hgt.decode_cells(files, SMALL), SMALL).collect())
+    assert fused == two and len(fused) > 0
+
+
+def cut_fragments_files(files):
+    from tessera.operators.cells import cut_files
+
+    return cut_files(files, SMALL).collect()
+
+
 def test_fragments_hold_each_sample_once(spark):
     rng = np.random.default_rng(3)
     a = rng.integers(-100, 100, size=(SMALL.n, SMALL.n)).astype(np.int16)
