@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.arrow import apply_in_arrow, arrow_schema, map_in_arrow
+from tessera.functions.arrow import arrow_schema
+from tessera.operators.folding import HOT_ROWS, fold_by_key, hot_keys
 from tessera.functions.cellname import cell_lat, cell_lng
 from tessera.grid import DEFAULT_GRID, Grid
 from tessera.sources.hgt import decode_cells, staged_index
@@ -74,6 +75,25 @@ def _fold_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(out, schema=_RANGE_ARROW)
 
 
+def _refold_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold consecutive partial ranges of the same cell (input sorted by cell)."""
+    key, acc = None, None
+    for batch in batches:
+        out = {n: [] for n in RANGE_SCHEMA.fieldNames()}
+        for lat, lng, lo, hi in zip(*(batch.column(n).to_pylist() for n in ("lat", "lng", "lo", "hi"))):
+            if (lat, lng) != key:
+                if acc is not None:
+                    _emit(out, key, acc)
+                key, acc = (lat, lng), _Range()
+            acc.add(lo, hi)
+        if out["lat"]:
+            yield pa.RecordBatch.from_pydict(out, schema=_RANGE_ARROW)
+    if acc is not None:
+        out = {n: [] for n in RANGE_SCHEMA.fieldNames()}
+        _emit(out, key, acc)
+        yield pa.RecordBatch.from_pydict(out, schema=_RANGE_ARROW)
+
+
 def _emit(out, key, acc: _Range) -> None:
     out["lat"].append(key[0])
     out["lng"].append(key[1])
@@ -104,24 +124,30 @@ def _final_range(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     )
 
 
-def _partial_ranges(cells: DataFrame) -> DataFrame:
-    ordered = cells.select("lat", "lng", "heights").sortWithinPartitions("lat", "lng")
-    return map_in_arrow(ordered, _fold_runs, RANGE_SCHEMA)
+def _fold(cells: DataFrame, final, schema: T.StructType, hot_rows: int, key_rows: DataFrame | None) -> DataFrame:
+    keys = ["lat", "lng"]
+    hot = hot_keys((cells if key_rows is None else key_rows).select(*keys), keys, hot_rows)
+    return fold_by_key(cells.select("lat", "lng", "heights"), keys, _fold_runs, RANGE_SCHEMA, _refold_runs, final, schema, hot)
 
 
-def cell_ranges(cells: DataFrame) -> DataFrame:
-    """Per (lat, lng): element-wise minimum (lo) and maximum (hi) over all staged copies."""
-    return apply_in_arrow(_partial_ranges(cells), ["lat", "lng"], _final_range, RANGE_SCHEMA)
+def cell_ranges(cells: DataFrame, hot_rows: int = HOT_ROWS, key_rows: DataFrame | None = None) -> DataFrame:
+    """Per (lat, lng): element-wise minimum (lo) and maximum (hi) over all staged copies.
+
+    A cell delivered many times is split across salted partial folds first.
+    ``key_rows`` (one (lat, lng) row per copy, from names) finds such cells
+    without reading rasters; by default the cells' own lat and lng are used.
+    """
+    return _fold(cells, _final_range, RANGE_SCHEMA, hot_rows, key_rows)
 
 
-def cell_maxima(cells: DataFrame) -> DataFrame:
+def cell_maxima(cells: DataFrame, hot_rows: int = HOT_ROWS, key_rows: DataFrame | None = None) -> DataFrame:
     """Per (lat, lng): the element-wise maximum over all copies, as ``heights``."""
-    return cell_ranges(cells).select("lat", "lng", F.col("hi").alias("heights"))
+    return cell_ranges(cells, hot_rows, key_rows).select("lat", "lng", F.col("hi").alias("heights"))
 
 
-def differing_positions(cells: DataFrame) -> DataFrame:
+def differing_positions(cells: DataFrame, hot_rows: int = HOT_ROWS, key_rows: DataFrame | None = None) -> DataFrame:
     """Per (lat, lng): positions where the staged copies do not all agree."""
-    return apply_in_arrow(_partial_ranges(cells), ["lat", "lng"], _final, DIFF_SCHEMA)
+    return _fold(cells, _final, DIFF_SCHEMA, hot_rows, key_rows)
 
 
 def duplicate_cell_deliveries(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
@@ -147,7 +173,8 @@ def duplicate_cell_deliveries(files: DataFrame, grid: Grid = DEFAULT_GRID) -> Da
     dup_keys = F.broadcast(groups.select("lat", "lng"))
     located = files.withColumn("lat", cell_lat(F.col("path"))).withColumn("lng", cell_lng(F.col("path")))
     dup_files = located.join(dup_keys, ["lat", "lng"], "left_semi").drop("lat", "lng")
-    diffs = differing_positions(decode_cells(dup_files, grid))
+    dup_index = index.join(dup_keys, ["lat", "lng"], "left_semi")
+    diffs = differing_positions(decode_cells(dup_files, grid), key_rows=dup_index)
     return groups.join(diffs, ["lat", "lng"], "left").select(
         "lat", "lng", "n_files", "first_path", "last_path", F.coalesce("n_differing", F.lit(0)).cast("long").alias("n_differing")
     )

@@ -30,7 +30,9 @@ from pyspark.sql import types as T
 from tessera.functions.raster import UNCOVERED, VOID, band_counts, pack_mask, unpack_mask
 from tessera.grid import DEFAULT_GRID, DEFAULT_PALETTE, Grid, Palette
 from tessera.functions.arrow import apply_in_arrow, arrow_schema, map_in_arrow
-from tessera.operators.cells import cut_files, cut_fragments
+from tessera.operators.cells import cover_tiles, cut_files, cut_fragments
+from tessera.operators.folding import HOT_ROWS, fold_by_key, hot_keys
+from tessera.sources.hgt import staged_index
 
 PATCH_SCHEMA = T.StructType(
     [
@@ -172,21 +174,40 @@ def fragments_as_patches(fragments: DataFrame) -> DataFrame:
     )
 
 
-def merge_patches(patches: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Patches -> one raw tile per (z, x, y): element-wise maximum and coverage."""
-    ordered = patches.select(*PATCH_SCHEMA.fieldNames()).sortWithinPartitions("z", "x", "y")
-    partial = map_in_arrow(ordered, _combine_runs(grid), PATCH_SCHEMA)
-    return apply_in_arrow(partial, ["z", "x", "y"], _final_merge(grid), RAW_TILE_SCHEMA)
+def merge_patches(patches: DataFrame, grid: Grid = DEFAULT_GRID, hot: DataFrame | None = None) -> DataFrame:
+    """Patches -> one raw tile per (z, x, y): element-wise maximum and coverage.
+
+    ``hot`` lists tiles that many inputs touch (see :func:`hot_tiles`); their
+    partial patches take one more salted fold before the final merge.
+    """
+    tile = ["z", "x", "y"]
+    return fold_by_key(
+        patches.select(*PATCH_SCHEMA.fieldNames()),
+        tile,
+        _combine_runs(grid),
+        PATCH_SCHEMA,
+        _combine_runs(grid),
+        _final_merge(grid),
+        RAW_TILE_SCHEMA,
+        hot,
+    )
+
+
+def hot_tiles(cell_keys: DataFrame, grid: Grid = DEFAULT_GRID, min_rows: int = HOT_ROWS) -> DataFrame | None:
+    """Base tiles overlapped by at least ``min_rows`` input cells, from (lat, lng) rows only."""
+    return hot_keys(cover_tiles(cell_keys.select("lat", "lng"), grid).select("z", "x", "y"), ["z", "x", "y"], min_rows)
 
 
-def raw_cell_mosaic(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+def raw_cell_mosaic(cells: DataFrame, grid: Grid = DEFAULT_GRID, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Staged cells -> raw merged base tiles (every tile a cell overlaps)."""
-    return merge_patches(fragments_as_patches(cut_fragments(cells, grid)), grid)
+    hot = hot_tiles(cells, grid, hot_rows)
+    return merge_patches(fragments_as_patches(cut_fragments(cells, grid)), grid, hot)
 
 
-def raw_file_mosaic(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+def raw_file_mosaic(files: DataFrame, grid: Grid = DEFAULT_GRID, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Raw height files -> raw merged base tiles, decoding and cutting in one pass."""
-    return merge_patches(fragments_as_patches(cut_files(files, grid)), grid)
+    hot = hot_tiles(staged_index(files), grid, hot_rows)
+    return merge_patches(fragments_as_patches(cut_files(files, grid)), grid, hot)
 
 
 def _clamp_batches(grid: Grid):

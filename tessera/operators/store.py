@@ -53,24 +53,21 @@ def _store_keys(store: DataFrame) -> DataFrame:
 
 
 def tile_parents(store: DataFrame) -> DataFrame:
-    """Each stored tile above zoom 0 with its parent, quadrant and whether the parent is stored."""
+    """Each stored tile above zoom 0 with its parent, quadrant and whether the parent key is stored."""
     rows = store.where(F.col("z") > 0).select(
         "key",
         (F.col("z") - 1).alias("parent_z"),
         parent_xy(F.col("x")).alias("parent_x"),
         parent_xy(F.col("y")).alias("parent_y"),
         quadrant(F.col("x"), F.col("y")).alias("quadrant"),
-    )
-    stored = _store_keys(store).select(
-        F.col("z").alias("parent_z"), F.col("x").alias("parent_x"), F.col("y").alias("parent_y"),
-        F.lit(True).alias("parent_stored"),
-    )
-    return rows.join(stored, ["parent_z", "parent_x", "parent_y"], "left").select(
+    ).withColumn("parent_key", tile_key(F.col("parent_z"), F.col("parent_x"), F.col("parent_y")))
+    stored = store.select(F.col("key").alias("parent_key"), F.lit(True).alias("parent_stored"))
+    return rows.join(stored, "parent_key", "left").select(
         "key",
         "parent_z",
         "parent_x",
         "parent_y",
-        tile_key(F.col("parent_z"), F.col("parent_x"), F.col("parent_y")).alias("parent_key"),
+        "parent_key",
         "quadrant",
         F.coalesce("parent_stored", F.lit(False)).alias("parent_stored"),
     )

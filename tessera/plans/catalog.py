@@ -298,7 +298,8 @@ def encode_tiles_query(spark: SparkSession, root: str) -> DataFrame:
 def feed_vs_cell_difference(spark: SparkSession, root: str) -> DataFrame:
     """Current feed heights against delivered cell values, per cell."""
     latest = sample_ops.latest_height_per_position(read_height_samples(spark, root), G)
-    return _feed_vs_cell(latest, _cells(spark, root), G)
+    index = hgt.staged_index(read_hgt_listing(spark, root))
+    return _feed_vs_cell(latest, _cells(spark, root), G, key_rows=index)
 
 
 def render_combined_tiles(spark: SparkSession, root: str) -> DataFrame:

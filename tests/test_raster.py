@@ -172,6 +172,39 @@ def test_mosaic_matches_brute_force_with_copies(spark):
         assert (got[k] == want[k]).all(), k
 
 
+def test_salted_mosaic_equals_plain_mosaic(spark):
+    """Forcing every tile through the salted fold changes nothing."""
+    rng = np.random.default_rng(5)
+    arrays = {}
+    for i in range(12):
+        a = rng.integers(-500, 4000, size=(SMALL.n, SMALL.n)).astype(np.int16)
+        arrays[(f"resent{i}/N00E000.hgt", 0, i % 2)] = a
+    cells = cells_df(spark, arrays).repartition(6)
+    salted = {(r.x, r.y): (bytes(r.heights), r.mask) for r in raw_cell_mosaic(cells, SMALL, hot_rows=1).collect()}
+    plain = {(r.x, r.y): (bytes(r.heights), r.mask) for r in raw_cell_mosaic(cells, SMALL, hot_rows=10**9).collect()}
+    assert salted == plain
+    want = brute_mosaic(arrays, SMALL)
+    for k, (h, _) in salted.items():
+        assert (np.maximum(np.frombuffer(h, "<i2").reshape(SMALL.s, SMALL.s), 0) == want[k]).all()
+
+
+def test_salted_copy_ranges_equal_plain(spark):
+    from tessera.operators.deliveries import differing_positions
+
+    rng = np.random.default_rng(9)
+    arrays = {}
+    for i in range(10):
+        a = rng.integers(0, 3, size=(SMALL.n, SMALL.n)).astype(np.int16)
+        arrays[(f"copy{i}", 1, 1 + i % 3)] = a
+    cells = cells_df(spark, arrays).repartition(5)
+    salted = sorted(tuple(r) for r in differing_positions(cells, hot_rows=1).collect())
+    plain = sorted(tuple(r) for r in differing_positions(cells, hot_rows=10**9).collect())
+    assert salted == plain
+    for lat, lng, n in plain:
+        stack = np.stack([a for (_, la, ln), a in arrays.items() if (la, ln) == (lat, lng)])
+        assert n == int((stack.min(axis=0) != stack.max(axis=0)).sum())
+
+
 def test_mosaic_takes_maximum_of_copies(spark):
     a = np.full((SMALL.n, SMALL.n), 100, dtype=np.int16)
     b = np.full((SMALL.n, SMALL.n), 700, dtype=np.int16)
