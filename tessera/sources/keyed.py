@@ -10,15 +10,13 @@ may be replayed after a restart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.session import materialize, path_exists
 
 
 def read_partitioned(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
-    """Read a partitioned table with the column types of ``like``."""
-    df = spark.read.parquet(root)
-    return df.select(*[F.col(c).cast(like.schema[c].dataType).alias(c) for c in like.columns])
+    """Read a partitioned table with the schema of ``like``; an empty table reads as no rows."""
+    return spark.read.schema(like.schema).parquet(root).select(*like.columns)
 
 
 def upsert_partitions(
