@@ -61,10 +61,15 @@ def colour_lut(palette: Palette) -> np.ndarray:
     lut[:] = palette.sea
     lower = palette.sea_level
     bounds = list(palette.bounds) + [np.iinfo(np.int32).max]
+    H = palette.blend_divisor
     for (low, high), upper in zip(palette.band_colours, bounds):
         in_band = (h > lower) & (h <= upper)
-        lut[in_band & (h < palette.blend_divisor)] = high
-        lut[in_band & (h >= palette.blend_divisor)] = low
+        if palette.blend == "fractional":
+            hc = np.minimum(h[in_band], H).astype(np.int64)[:, None]
+            lut[in_band] = (np.array(low) * hc + np.array(high) * (H - hc)) // H
+        else:
+            lut[in_band & (h < H)] = high
+            lut[in_band & (h >= H)] = low
         lower = upper
     return lut
 

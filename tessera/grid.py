@@ -78,10 +78,15 @@ class Palette:
     Band 0 is sea: every height at or below ``sea_level``, voids included.
     Land band k (1..5) holds heights above ``bounds[k-2]`` (or sea level) up to
     ``bounds[k-1]``; the last band is open above.  Each land band blends two
-    colours, ``low`` and ``high``, with weight p = h div ``blend_divisor``
-    capped at 1: the colour is high while h < blend_divisor and low from it on.
-    With the default divisor only the top band ever reaches p = 1, so heights
-    from 9000 m are drawn in the low colour of the top band (cappuccino).
+    colours, ``low`` and ``high``.
+
+    ``blend="flat"`` (the map's look) uses the weight p = h div
+    ``blend_divisor`` capped at 1: the colour is high while h < blend_divisor
+    and low from it on.  With the default divisor only the top band ever
+    reaches p = 1, so heights from 9000 m are drawn in the low colour of the
+    top band (cappuccino).  ``blend="fractional"`` gives a true gradient,
+    (low * hc + high * (H - hc)) div H per channel with hc = min(h, H) and H
+    the divisor.
     """
 
     sea_level: int = 0
@@ -99,10 +104,13 @@ class Palette:
         )
     )
     blend_divisor: int = 9000
+    blend: str = "flat"
 
     def __post_init__(self) -> None:
         if len(self.band_colours) != len(self.bounds) + 1:
             raise ValueError("need one (low, high) colour pair per land band")
+        if self.blend not in ("flat", "fractional"):
+            raise ValueError(f"blend must be 'flat' or 'fractional', not {self.blend!r}")
 
     @property
     def n_bands(self) -> int:
@@ -124,6 +132,9 @@ class Palette:
         if band == 0:
             return self.sea
         low, high = self.band_colours[band - 1]
+        if self.blend == "fractional":
+            hc, H = min(h, self.blend_divisor), self.blend_divisor
+            return tuple((lo * hc + hi * (H - hc)) // H for lo, hi in zip(low, high))
         return low if h >= self.blend_divisor else high
 
     def named_colours(self) -> dict[str, tuple[int, int, int]]:

@@ -255,6 +255,28 @@ def test_colours(h, rgb):
     assert DEFAULT_PALETTE.colour_of(h) == rgb
 
 
+@pytest.mark.parametrize("blend", ["flat", "fractional"])
+def test_colour_forms_agree(spark, blend):
+    """The column expressions and the packed lookup table give the same colours."""
+    from tessera.functions.colour import rgb_columns
+    from tessera.grid import Palette
+
+    palette = Palette(blend=blend)
+    hs = list(range(-40, 4100, 37)) + [-32768, 8999, 9000, 12000, 32767]
+    df = spark.createDataFrame([(h,) for h in hs], "h int").select("h", *rgb_columns(F.col("h"), palette))
+    lut = colour_lut(palette)
+    for r in df.collect():
+        assert (r.red, r.green, r.blue) == tuple(int(v) for v in lut[r.h + 32768]) == palette.colour_of(r.h)
+
+
+def test_fractional_blend_is_a_gradient():
+    from tessera.grid import Palette
+
+    palette = Palette(blend="fractional")
+    assert palette.colour_of(4500) == tuple((a * 4500 + b * 4500) // 9000 for a, b in zip((204, 153, 102), (242, 242, 242)))
+    assert palette.colour_of(100) == tuple((a * 100 + b * 8900) // 9000 for a, b in zip((0, 75, 255), (0, 179, 0)))
+
+
 def brute_resample(img, dst):
     src = img.shape[0]
     out = np.zeros((dst, dst, 3), dtype=np.int64)
