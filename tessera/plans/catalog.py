@@ -24,6 +24,7 @@ from tessera.operators.mosaic import (
     tile_band_counts,
     void_share_per_tile as _void_share,
 )
+from tessera.operators.longform import pack_long_tiles, render_long
 from tessera.operators.pyramid import build_pyramid, compose_quads as _compose_quads, zoom_out
 from tessera.operators.quality import detect_byte_swapped_files as _byte_swapped
 from tessera.operators.quality import feed_vs_cell_difference as _feed_vs_cell
@@ -273,8 +274,14 @@ def sample_raw_tiles(samples: DataFrame, grid=DEFAULT_GRID) -> DataFrame:
 
 
 def render_sample_tiles(spark: SparkSession, root: str) -> DataFrame:
-    """The feed rendered into coloured base tiles."""
-    return render_tiles(sample_raw_tiles(read_height_samples(spark, root)), G, P)
+    """The feed rendered into coloured base tiles.
+
+    Feed pixels are sparse, so the long form is used: only land pixels are
+    read, joined to their output weights and summed in generated code.
+    """
+    feed = read_height_samples(spark, root)
+    tiles = present_cell_tiles(sample_ops.present_cells(feed, G), G)
+    return pack_long_tiles(render_long(sample_ops.sample_mosaic(feed, G), G, P), tiles, G, P)
 
 
 def sample_pyramid(spark: SparkSession, root: str) -> DataFrame:

@@ -465,3 +465,18 @@ def test_fixture_b_sample_pyramid(spark, tables):
         8: (70, 598998), 7: (24, 181039), 6: (12, 74087), 5: (4, 23335), 4: (4, 20235),
         3: (4, 19461), 2: (4, 19266), 1: (4, 19217), 0: (2, 9606),
     }
+
+
+def test_long_form_render_equals_packed(spark, tables):
+    """Two forms, one answer: built-in long-form rendering of feed pixels equals the packed kernel."""
+    from tessera.operators import samples as sample_ops
+    from tessera.operators.longform import pack_long_tiles, render_long
+    from tessera.operators.render import present_cell_tiles
+    from tessera.plans.catalog import sample_raw_tiles
+    from tessera.sources.tables import read_height_samples
+
+    feed = read_height_samples(spark, tables["odd"])
+    packed = {(r.x, r.y): bytes(r.rgb) for r in render_tiles(sample_raw_tiles(feed)).collect()}
+    tiles = present_cell_tiles(sample_ops.present_cells(feed))
+    long_form = pack_long_tiles(render_long(sample_ops.sample_mosaic(feed)), tiles).collect()
+    assert {(r.x, r.y): bytes(r.rgb) for r in long_form} == packed
