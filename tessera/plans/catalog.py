@@ -111,7 +111,7 @@ def rebalance_staged_cells(spark: SparkSession, root: str, n: int = 434) -> Data
     jobs.ingest(spark, read_hgt_listing(spark, root), staging, G)
     cells = StagingTable(spark, staging).cells().select("path", "lat", "lng", "size", "heights")
     out = work_dir(spark, "rebalanced")
-    jobs.rebalance(cells, n).write.mode("overwrite").parquet(out)
+    jobs.rebalance(cells, n).write.parquet(out)
     return spark.read.parquet(out).select("path", "lat", "lng", "size")
 
 
@@ -196,8 +196,8 @@ def quarantine_invalid_samples(spark: SparkSession, root: str) -> DataFrame:
     """Write clean readings and the quarantine; return the quarantine (sample_id, reason)."""
     clean, quarantined = sample_ops.split_clean(read_height_samples(spark, root), G)
     out = work_dir(spark, "samples")
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean.write.parquet(f"{out}/clean")
+    quarantined.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine").select("sample_id", "reason")
 
 
@@ -376,7 +376,7 @@ def export_tiles(spark: SparkSession, root: str, target: str | None = None) -> D
     """Write every stored png to target/z/x/y.png and list the files written."""
     target = target or work_dir(spark, "export")
     listing = work_dir(spark, "export-listing")
-    _export(read_tile_store(spark, root), target).write.mode("overwrite").parquet(listing)
+    _export(read_tile_store(spark, root), target).write.parquet(listing)
     return spark.read.parquet(listing)
 
 
@@ -413,7 +413,8 @@ def ingest_samples_stream(spark: SparkSession, root: str) -> DataFrame:
 
     work = work_dir(spark, "samples-stream")
     feeds.ingest_samples(spark, _feed_stream(spark, root), f"{work}/out", f"{work}/checkpoint", G)
-    return spark.read.parquet(f"{work}/out/clean").select(*[f.name for f in read_height_samples(spark, root).schema])
+    clean = feeds.sink(spark, f"{work}/out/clean", "clean").read()
+    return clean.select(*[f.name for f in read_height_samples(spark, root).schema])
 
 
 def stream_sample_mosaic(spark: SparkSession, root: str) -> DataFrame:
@@ -422,7 +423,7 @@ def stream_sample_mosaic(spark: SparkSession, root: str) -> DataFrame:
 
     work = work_dir(spark, "mosaic-stream")
     feeds.maintain_sample_mosaic(spark, _feed_stream(spark, root), f"{work}/mosaic", f"{work}/checkpoint", G)
-    return spark.read.parquet(f"{work}/mosaic").select("z", "x", "y", "px", "py", "h", "n_readings")
+    return feeds.sink(spark, f"{work}/mosaic", "pixels").read().select("z", "x", "y", "px", "py", "h", "n_readings")
 
 
 def stream_band_counts_per_tile(spark: SparkSession, root: str) -> DataFrame:
@@ -433,7 +434,7 @@ def stream_band_counts_per_tile(spark: SparkSession, root: str) -> DataFrame:
     feeds.maintain_sample_mosaic(
         spark, _feed_stream(spark, root), f"{work}/mosaic", f"{work}/checkpoint", G, band_root=f"{work}/bands", palette=P
     )
-    return spark.read.parquet(f"{work}/bands").select("z", "x", "y", "band", "n_pixels")
+    return feeds.sink(spark, f"{work}/bands", "bands").read().select("z", "x", "y", "band", "n_pixels")
 
 
 def stream_latest_height_per_position(spark: SparkSession, root: str) -> DataFrame:
@@ -442,7 +443,7 @@ def stream_latest_height_per_position(spark: SparkSession, root: str) -> DataFra
 
     work = work_dir(spark, "latest-stream")
     feeds.maintain_latest_heights(spark, _feed_stream(spark, root), f"{work}/latest", f"{work}/checkpoint", G)
-    return spark.read.parquet(f"{work}/latest").select("lat", "lng", "r", "c", "h", "observed_at", "n_readings")
+    return feeds.sink(spark, f"{work}/latest", "latest").read()
 
 
 def stream_late_sample_drop(spark: SparkSession, root: str) -> DataFrame:
@@ -451,7 +452,7 @@ def stream_late_sample_drop(spark: SparkSession, root: str) -> DataFrame:
 
     work = work_dir(spark, "late-stream")
     feeds.late_sample_windows(spark, _feed_stream(spark, root), f"{work}/windows", f"{work}/checkpoint", G)
-    return spark.read.parquet(f"{work}/windows").drop("day")
+    return feeds.sink(spark, f"{work}/windows", "windows").read().drop("day")
 
 
 def stream_tiles_touched(spark: SparkSession, root: str) -> DataFrame:
@@ -460,4 +461,23 @@ def stream_tiles_touched(spark: SparkSession, root: str) -> DataFrame:
 
     work = work_dir(spark, "touched-stream")
     feeds.maintain_touched_tiles(spark, _feed_stream(spark, root), f"{work}/touched", f"{work}/checkpoint", G)
-    return spark.read.parquet(f"{work}/touched").select("z", "x", "y", "first_received")
+    return feeds.sink(spark, f"{work}/touched", "touched").read().select("z", "x", "y", "first_received")
+
+
+def cell_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Base tiles holding valid feed readings that no delivered cell overlaps.
+
+    Such tiles are drawn from the feed alone; they show where cell deliveries
+    are missing.  Columns: z, x, y, n_samples (distinct valid readings there),
+    first_received.  Built from names and the feed only: no raster is read.
+    """
+    from tessera.functions.placement import with_sample_placement
+
+    readings = sample_ops.valid_readings(
+        read_height_samples(spark, root), G, ["lat", "lng", "r", "c", "sample_id", "received_at"]
+    )
+    feed_tiles = with_sample_placement(readings, G).groupBy("z", "x", "y").agg(
+        F.count("*").alias("n_samples"), F.min("received_at").alias("first_received")
+    )
+    cell_tiles = cell_ops.cover_tiles(_cell_keys(spark, root), G).select("z", "x", "y").distinct()
+    return feed_tiles.join(cell_tiles, ["z", "x", "y"], "left_anti")

@@ -41,6 +41,7 @@ ORACLE_FILES = {
     "stream_band_counts_per_tile": "sample_band_counts_per_tile",
     "stream_latest_height_per_position": "latest_height_per_position",
     "stream_tiles_touched": "stream_tiles_touched",
+    "cell_coverage_gaps": "cell_coverage_gaps",
 }
 
 

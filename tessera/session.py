@@ -76,11 +76,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared folder for one job's tables."""
-    path = f"{shared_dir(spark)}/tessera-work/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique folder name under the shared folder for one job's tables.
+
+    The folder is not created here; the first write creates it.
+    """
+    return f"{shared_dir(spark)}/tessera-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -4,12 +4,13 @@ On disk a store is a Parquet table partitioned by zoom and by a band of tile
 columns (``xb = x div 64``), so that rewriting a few keys touches only the
 partitions that hold them:
 
-    <root>/z=<z>/xb=<xb>/part-*.parquet     key, x, y, png, stored_at
+    <root>/data/version=<v>/z=<z>/xb=<xb>/part-*.parquet   key, x, y, png, stored_at
 
 ``upsert`` replaces same-key rows whole and keeps every other row byte for
-byte; ``replace`` discards the store and writes a new one.  Upserting the same
-tiles again gives the same store, so a stopped upsert is repaired by rerunning
-it.
+byte; ``replace`` makes a new render the whole store.  Both add a version of
+the touched partitions (see :mod:`tessera.sources.versioned`), so a stopped
+write is never visible and upserting the same tiles again gives the same
+store.
 """
 
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from tessera.functions.placement import tile_key
 from tessera.functions.png import decode_rgb, encode_rgb
 from tessera.grid import DEFAULT_GRID, Grid
 from tessera.session import spread
-from tessera.sources.keyed import upsert_partitions
+from tessera.sources.versioned import VersionedTable
 
 STORE_SCHEMA = T.StructType(
     [
@@ -111,24 +112,23 @@ def readable_tiles(store: DataFrame, grid: Grid = DEFAULT_GRID, zoom: int | None
     ).select("z", "x", "y", "rgb")
 
 
+STORE_LAYOUT_SCHEMA = T.StructType(STORE_SCHEMA.fields + [T.StructField("xb", T.IntegerType(), False)])
+
+
 class TileStore:
-    """A tile store folder and the writes it supports."""
+    """A tile store folder: an append-only table partitioned by zoom and column band.
+
+    Nothing is ever deleted: a replacement or an upsert adds a version, and
+    readers see each partition's newest committed version.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.table = VersionedTable(spark, self.root, STORE_LAYOUT_SCHEMA, ["z", "xb"])
 
     def read(self) -> DataFrame:
-        return (
-            self.spark.read.schema(
-                T.StructType(
-                    [f for f in STORE_SCHEMA.fields if f.name not in ("z",)]
-                    + [T.StructField("z", T.IntegerType(), False), T.StructField("xb", T.IntegerType(), False)]
-                )
-            )
-            .parquet(self.root)
-            .select(*STORE_SCHEMA.fieldNames())
-        )
+        return self.table.read().select(*STORE_SCHEMA.fieldNames())
 
     @staticmethod
     def _layout(rows: DataFrame) -> DataFrame:
@@ -137,25 +137,17 @@ class TileStore:
         )
 
     def replace(self, rows: DataFrame) -> None:
-        """Discard whatever the store holds and write ``rows`` (key, z, x, y, png, stored_at)."""
-        (
-            self._layout(rows)
-            .repartition("z", "xb")
-            .sortWithinPartitions("z", "xb", "x", "y")
-            .write.mode("overwrite")
-            .option("compression", "zstd")
-            .partitionBy("z", "xb")
-            .parquet(self.root)
-        )
+        """Make ``rows`` (key, z, x, y, png, stored_at) the whole store; old tiles stop being read."""
+        self.table.replace(self._layout(rows), ["x", "y"])
 
     def upsert(self, tiles: DataFrame) -> None:
         """Store (key, z, x, y, png) rows: same keys replaced whole, all other rows kept.
 
-        Only the (z, xb) partitions that receive a new key are read and
-        rewritten; see :func:`tessera.sources.keyed.upsert_partitions`.
+        Only the (z, xb) partitions that receive a new key are read and written
+        again, as a new version.
         """
         new = self._layout(tiles.select("key", "z", "x", "y", "png").withColumn("stored_at", F.current_timestamp()))
-        upsert_partitions(self.spark, self.root, new, ["key"], ["z", "xb"], ["x", "y"])
+        self.table.upsert(new, ["key"], ["x", "y"])
 
 
 def _export_batches(root: str):

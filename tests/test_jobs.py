@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.grid import DEFAULT_GRID
 from tessera.plans import jobs
@@ -52,15 +53,28 @@ def test_uncommitted_run_is_invisible_and_restaged(spark, scratch):
     assert sorted(r.path for r in table.cells().collect()) == ["d/N01E001.hgt", "d/N01E002.hgt"]
 
 
-def test_repeated_run_id_overwrites_its_rows(spark, scratch):
+def test_replayed_batch_stages_nothing_twice(spark, scratch):
     files = _files(spark, ["d/N01E001.hgt"])
     root = os.path.join(scratch, "staging")
-    table = StagingTable(spark, root)
-    from tessera.sources.hgt import decode_cells, rejected
+    jobs.ingest(spark, files, root, run="batch-1")
+    jobs.ingest(spark, files, root, run="batch-1")
+    assert StagingTable(spark, root).cells().count() == 1
+
+
+def test_versioned_table_never_deletes(spark, scratch):
+    from tessera.sources.versioned import VersionedTable
 
-    table.commit(decode_cells(files), rejected(files), "batch-1")
-    table.commit(decode_cells(files), rejected(files), "batch-1")
-    assert table.cells().count() == 1
+    schema = "k int, v string, p int"
+    table = VersionedTable(spark, os.path.join(scratch, "t"), T.StructType.fromDDL(schema), ["p"])
+    table.replace(spark.createDataFrame([(1, "a", 0), (2, "b", 1)], schema))
+    table.upsert(spark.createDataFrame([(2, "B", 1), (3, "c", 1)], schema), ["k"])
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a", 0), (2, "B", 1), (3, "c", 1)]
+    table.upsert(spark.createDataFrame([(2, "B", 1), (3, "c", 1)], schema), ["k"])
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a", 0), (2, "B", 1), (3, "c", 1)]
+    files_before = sum(len(f) for _, _, f in os.walk(os.path.join(scratch, "t")))
+    table.replace(spark.createDataFrame([(9, "z", 5)], schema))
+    assert [tuple(r) for r in table.read().collect()] == [(9, "z", 5)]
+    assert sum(len(f) for _, _, f in os.walk(os.path.join(scratch, "t"))) > files_before
 
 
 def test_read_box_prunes_partitions(spark, scratch):
@@ -99,3 +113,25 @@ def test_default_since_is_median_delivery(spark, tables):
     files = read_hgt_listing(spark, tables["sf0.01"])
     times = sorted(r.modification_time for r in files.select("modification_time").collect())
     assert jobs.default_since(files) == times[(len(times) + 1) // 2 - 1]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_feed_scans_push_filters_and_prune_columns(spark, tables):
+    from tessera.plans import catalog
+
+    plan = _plan(catalog.latest_height_per_position(spark, tables["sf0.001"]))
+    assert "PushedFilters: [IsNotNull(r), IsNotNull(c), IsNotNull(h)" in plan
+    scan = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
+    assert scan and all("source" not in line for line in scan)
+
+
+def test_mosaic_shuffles_once_by_tile(spark, tables):
+    from tessera.plans import catalog
+
+    plan = _plan(catalog.mosaic_tiles(spark, tables["sf0.001"]))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    # One round-robin spread of the tiny listing scan and one hash exchange by tile.
+    assert sum("hashpartitioning(z" in line for line in exchanges) == 1
