@@ -25,6 +25,11 @@ RASTER_CONF = {
     # A packed cell is ~2.9 MB; keep scan splits to a few dozen of them.
     "spark.sql.files.maxPartitionBytes": str(64 * 1024 * 1024),
     "spark.sql.parquet.compression.codec": "zstd",
+    # Streaming dedupe keeps every reading id seen: keep that state in RocksDB on
+    # local disk (checkpointed to the shared folder), not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
