@@ -18,6 +18,8 @@ shuffle only.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,20 +35,28 @@ SALT_BUCKETS = 256
 HOT_KEYS_MAX = 200_000
 
 
-def hot_keys(key_rows: DataFrame, keys: list[str], min_rows: int = HOT_ROWS) -> DataFrame | None:
+@dataclass(frozen=True)
+class HotKeys:
+    """Which keys take the salted fold: a broadcastable set of keys, or every key."""
+
+    keys: DataFrame | None = None
+    every_key: bool = False
+
+
+def hot_keys(key_rows: DataFrame, keys: list[str], min_rows: int = HOT_ROWS) -> HotKeys | None:
     """Keys with at least ``min_rows`` rows, or None when there are none.
 
     ``key_rows`` has one row per input row (file and tile, or file and cell),
-    computed from names only.  Returns the literal string "all" wrapped in a
-    DataFrame of no rows when the hot set is too large to broadcast.
+    computed from names only.  When more keys are hot than ``HOT_KEYS_MAX``,
+    the set is not broadcast and every key takes the salted fold instead.
     """
     hot = key_rows.groupBy(*keys).count().where(F.col("count") >= min_rows).select(*keys)
     n = hot.count()
     if n == 0:
         return None
     if n > HOT_KEYS_MAX:
-        return key_rows.sparkSession.createDataFrame([], T.StructType([]))
-    return hot
+        return HotKeys(every_key=True)
+    return HotKeys(keys=hot)
 
 
 def fold_by_key(
@@ -57,7 +67,7 @@ def fold_by_key(
     refold,
     final,
     final_schema: T.StructType,
-    hot: DataFrame | None = None,
+    hot: HotKeys | None = None,
     buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Reduce ``rows`` by ``keys``: local fold, salted fold of hot keys, final merge.
@@ -69,10 +79,10 @@ def fold_by_key(
     partial = map_in_arrow(rows.sortWithinPartitions(*keys), first_fold, partial_schema)
     if hot is not None:
         salt = F.pmod(F.spark_partition_id(), F.lit(buckets))
-        if not hot.columns:
+        if hot.every_key:
             hot_part, cold_part = partial, None
         else:
-            marked = partial.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
+            marked = partial.join(F.broadcast(hot.keys.withColumn("_hot", F.lit(True))), keys, "left")
             hot_part = marked.where(F.col("_hot").isNotNull()).drop("_hot")
             cold_part = marked.where(F.col("_hot").isNull()).drop("_hot")
         spread = (

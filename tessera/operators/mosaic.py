@@ -31,7 +31,7 @@ from tessera.functions.raster import UNCOVERED, VOID, band_counts, pack_mask, un
 from tessera.grid import DEFAULT_GRID, DEFAULT_PALETTE, Grid, Palette
 from tessera.functions.arrow import apply_in_arrow, arrow_schema, map_in_arrow
 from tessera.operators.cells import cover_tiles, cut_files, cut_fragments
-from tessera.operators.folding import HOT_ROWS, fold_by_key, hot_keys
+from tessera.operators.folding import HOT_ROWS, HotKeys, fold_by_key, hot_keys
 from tessera.sources.hgt import staged_index
 
 PATCH_SCHEMA = T.StructType(
@@ -174,7 +174,7 @@ def fragments_as_patches(fragments: DataFrame) -> DataFrame:
     )
 
 
-def merge_patches(patches: DataFrame, grid: Grid = DEFAULT_GRID, hot: DataFrame | None = None) -> DataFrame:
+def merge_patches(patches: DataFrame, grid: Grid = DEFAULT_GRID, hot: HotKeys | None = None) -> DataFrame:
     """Patches -> one raw tile per (z, x, y): element-wise maximum and coverage.
 
     ``hot`` lists tiles that many inputs touch (see :func:`hot_tiles`); their
@@ -193,7 +193,7 @@ def merge_patches(patches: DataFrame, grid: Grid = DEFAULT_GRID, hot: DataFrame
     )
 
 
-def hot_tiles(cell_keys: DataFrame, grid: Grid = DEFAULT_GRID, min_rows: int = HOT_ROWS) -> DataFrame | None:
+def hot_tiles(cell_keys: DataFrame, grid: Grid = DEFAULT_GRID, min_rows: int = HOT_ROWS) -> HotKeys | None:
     """Base tiles overlapped by at least ``min_rows`` input cells, from (lat, lng) rows only."""
     return hot_keys(cover_tiles(cell_keys.select("lat", "lng"), grid).select("z", "x", "y"), ["z", "x", "y"], min_rows)
 
