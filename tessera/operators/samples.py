@@ -111,31 +111,37 @@ def height_spread_per_position(samples: DataFrame, grid: Grid = DEFAULT_GRID) ->
 
 
 def cell_sample_summary(samples: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Per cell: raw volume, distinct valid readings and positions, voids, max height, time range."""
-    volume = samples.groupBy("lat", "lng").agg(F.count("*").alias("n_rows"))
-    rd = valid_readings(samples, grid, [*POSITION, "sample_id", "h", "observed_at"])
-    stats = rd.groupBy("lat", "lng").agg(
-        F.count("*").alias("n_samples"),
-        F.sum((F.col("h") == VOID).cast("long")).alias("n_void"),
+    """Per cell: raw volume, distinct valid readings and positions, voids, max height, time range.
+
+    One scan of the feed and three partially aggregated group-bys: by reading
+    (repeats collapse, raw rows are counted), by position (valid readings
+    there), and by cell.  No join is needed.
+    """
+    valid = is_valid(grid)
+    by_reading = samples.groupBy("lat", "lng", "sample_id").agg(
+        F.count("*").alias("rows"),
+        F.first("r").alias("r"),
+        F.first("c").alias("c"),
+        F.first(F.when(valid, F.col("h"))).alias("h"),
+        F.first(F.when(valid, F.col("observed_at"))).alias("observed_at"),
+        F.max(valid.cast("int")).alias("valid"),
+    )
+    by_position = by_reading.groupBy("lat", "lng", "r", "c").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("valid").alias("n_valid"),
+        F.sum(((F.col("valid") == 1) & (F.col("h") == VOID)).cast("long")).alias("n_void"),
         F.max("h").alias("max_h"),
         F.min("observed_at").alias("first_observed"),
         F.max("observed_at").alias("last_observed"),
     )
-    positions = rd.select(*POSITION).distinct().groupBy("lat", "lng").agg(F.count("*").alias("n_positions"))
-    return (
-        volume.join(stats, ["lat", "lng"], "left")
-        .join(positions, ["lat", "lng"], "left")
-        .select(
-            "lat",
-            "lng",
-            "n_rows",
-            F.coalesce("n_samples", F.lit(0)).cast("long").alias("n_samples"),
-            F.coalesce("n_positions", F.lit(0)).cast("long").alias("n_positions"),
-            F.coalesce("n_void", F.lit(0)).cast("long").alias("n_void"),
-            "max_h",
-            "first_observed",
-            "last_observed",
-        )
+    return by_position.groupBy("lat", "lng").agg(
+        F.sum("rows").cast("long").alias("n_rows"),
+        F.sum("n_valid").cast("long").alias("n_samples"),
+        F.count(F.when(F.col("n_valid") > 0, F.lit(1))).alias("n_positions"),
+        F.sum("n_void").cast("long").alias("n_void"),
+        F.max("max_h").alias("max_h"),
+        F.min("first_observed").alias("first_observed"),
+        F.max("last_observed").alias("last_observed"),
     )
 
 
