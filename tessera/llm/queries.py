@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, mixing, quality, simhash, toxicity, url_rules
+from tessera.llm import articles, decontamination, language_model, licenses, mixing, quality, simhash, toxicity, url_rules
 from tessera.llm.shared import read
 
 # Host, path and verdict of the address rules.
@@ -27,12 +27,35 @@ def toxicity_severity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_documents(docs.select("doc_id", "text"), model).drop("text")
 
 
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is under a byte model and under word frequencies of the corpus."""
+    return language_model.score_documents(read(spark, root, "documents"))
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which rule decides about each page's address, and how."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read(spark, root, "pages"), rules)
 
 
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and labels of every document, and how well the best notice fits."""
+    found = licenses.find_notices(read(spark, root, "documents"))
+    exact = F.filter("spans", lambda s: s["exact"])
+
+    def listed(spans):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    fit = F.transform("spans", lambda s: 1 - s["edits"] / F.length(s["phrase"]))
+    words = F.transform(exact, lambda s: s["word"])
+    return found.select(
+        "doc_id", "n_words", F.size(exact).cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
+        listed(exact).alias("base_labels"), listed(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(fit), F.lit(0.0)).alias("score"),
+    )
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """All documents in an order that holds tempered source weights at every point."""
     docs = read(spark, root, "documents")
@@ -53,3 +76,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text counts, fixed rules and outlier verdict of every document."""
     return quality.judge(read(spark, root, "documents"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return articles.extract_articles(read(spark, root, "pages"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tessera.session import work_dir
 
-# Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
-WHITE_SPACE = " \t\n\x0b\x0c\r"
+# For bytes.translate: A-Z become a-z, and ASCII other than letters and digits becomes a space.
+WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -25,15 +25,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import stage, text_bytes
+from tessera.llm.shared import WORD_BYTES, stage, text_bytes
 from tessera.session import ship_package
 
 # Lengths, in characters, of the word beginnings that can be markers.
 STEMS = (4, 5, 6, 7)
-# Everything in ASCII that is neither letter nor digit separates words; A-Z become a-z.
-_WORD_BYTES = bytes(
-    b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower()
-)
 
 
 @dataclass(frozen=True)
@@ -54,7 +50,7 @@ class SeverityModel:
 
 def words_of(text: bytes) -> list[str]:
     """The lower-case words of a UTF-8 text."""
-    return text.translate(_WORD_BYTES).decode("utf-8", "replace").split()
+    return text.translate(WORD_BYTES).decode("utf-8", "replace").split()
 
 
 def features_of(words: set[str]) -> set[str]:
