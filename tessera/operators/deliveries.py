@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.arrow import arrow_schema
-from tessera.operators.folding import HOT_ROWS, fold_by_key, hot_keys
+from tessera.operators.folding import ROWS_PER_SALT, fold_by_key, salts_by_key
 from tessera.functions.cellname import cell_lat, cell_lng
 from tessera.grid import DEFAULT_GRID, Grid
 from tessera.sources.hgt import decode_cells, staged_index
@@ -124,30 +124,30 @@ def _final_range(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     )
 
 
-def _fold(cells: DataFrame, final, schema: T.StructType, hot_rows: int, key_rows: DataFrame | None) -> DataFrame:
+def _fold(cells: DataFrame, final, schema: T.StructType, rows_per_salt: int, key_rows: DataFrame | None) -> DataFrame:
     keys = ["lat", "lng"]
-    hot = hot_keys((cells if key_rows is None else key_rows).select(*keys), keys, hot_rows)
-    return fold_by_key(cells.select("lat", "lng", "heights"), keys, _fold_runs, RANGE_SCHEMA, _refold_runs, final, schema, hot)
+    salts = salts_by_key((cells if key_rows is None else key_rows).select(*keys), keys, rows_per_salt)
+    return fold_by_key(cells.select("lat", "lng", "heights"), keys, _fold_runs, RANGE_SCHEMA, _refold_runs, final, schema, salts)
 
 
-def cell_ranges(cells: DataFrame, hot_rows: int = HOT_ROWS, key_rows: DataFrame | None = None) -> DataFrame:
+def cell_ranges(cells: DataFrame, rows_per_salt: int = ROWS_PER_SALT, key_rows: DataFrame | None = None) -> DataFrame:
     """Per (lat, lng): element-wise minimum (lo) and maximum (hi) over all staged copies.
 
     A cell delivered many times is split across salted partial folds first.
     ``key_rows`` (one (lat, lng) row per copy, from names) finds such cells
     without reading rasters; by default the cells' own lat and lng are used.
     """
-    return _fold(cells, _final_range, RANGE_SCHEMA, hot_rows, key_rows)
+    return _fold(cells, _final_range, RANGE_SCHEMA, rows_per_salt, key_rows)
 
 
-def cell_maxima(cells: DataFrame, hot_rows: int = HOT_ROWS, key_rows: DataFrame | None = None) -> DataFrame:
+def cell_maxima(cells: DataFrame, rows_per_salt: int = ROWS_PER_SALT, key_rows: DataFrame | None = None) -> DataFrame:
     """Per (lat, lng): the element-wise maximum over all copies, as ``heights``."""
-    return cell_ranges(cells, hot_rows, key_rows).select("lat", "lng", F.col("hi").alias("heights"))
+    return cell_ranges(cells, rows_per_salt, key_rows).select("lat", "lng", F.col("hi").alias("heights"))
 
 
-def differing_positions(cells: DataFrame, hot_rows: int = HOT_ROWS, key_rows: DataFrame | None = None) -> DataFrame:
+def differing_positions(cells: DataFrame, rows_per_salt: int = ROWS_PER_SALT, key_rows: DataFrame | None = None) -> DataFrame:
     """Per (lat, lng): positions where the staged copies do not all agree."""
-    return _fold(cells, _final, DIFF_SCHEMA, hot_rows, key_rows)
+    return _fold(cells, _final, DIFF_SCHEMA, rows_per_salt, key_rows)
 
 
 def duplicate_cell_deliveries(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:

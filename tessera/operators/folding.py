@@ -1,25 +1,20 @@
-"""Associative raster reductions by key, with extra splitting for hot keys.
+"""Associative raster reductions by key, split so that no key needs a single task.
 
-A reduction (element-wise maximum for the mosaic, minimum/maximum for copies
-of a cell) runs in up to three steps:
+A reduction (element-wise maximum for the mosaic, minimum and maximum for copies
+of a cell) runs in three steps:
 
 1. each partition is sorted by key and consecutive rows of a key are folded,
    so a key leaves a partition as one partial row;
-2. for *hot* keys only, the partials are shuffled by (key, salt), the salt
-   being the source partition modulo ``buckets``, and folded again, so at most
-   ``buckets`` partials per hot key remain;
-3. one shuffle by key and a streaming merge of the remaining partials.
+2. partials are shuffled by (key, salt) and folded again.  A key has one salt per
+   ``ROWS_PER_SALT`` input rows, so only keys with very many rows have several;
+3. the one partial left per (key, salt) is shuffled by key and merged.
 
-Hot keys are found before any raster is read, from names alone (how many
-files touch a tile or a cell), and broadcast: their number is checked against
-``HOT_KEYS_MAX``; above it every key is salted instead.  Cold keys cross one
-shuffle only.
+The number of salts comes from names alone, before any raster is read.  The table of
+keys with several salts is broadcast: the grid and the naming scheme bound it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,36 +22,18 @@ from pyspark.sql import types as T
 from tessera.functions.arrow import apply_in_arrow, map_in_arrow
 from tessera.session import heavy_partitions
 
-# A key touched by at least this many input rows is split before its final merge.
-HOT_ROWS = 256
-# Partials left per hot key after the salted fold.
-SALT_BUCKETS = 256
-# Hot-key sets up to this size are broadcast; beyond it every key is salted.
-HOT_KEYS_MAX = 200_000
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """Which keys take the salted fold: a broadcastable set of keys, or every key."""
-
-    keys: DataFrame | None = None
-    every_key: bool = False
+# Input rows of a key per salt.
+ROWS_PER_SALT = 256
 
 
-def hot_keys(key_rows: DataFrame, keys: list[str], min_rows: int = HOT_ROWS) -> HotKeys | None:
-    """Keys with at least ``min_rows`` rows, or None when there are none.
+def salts_by_key(key_rows: DataFrame, keys: list[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Keys that need several salts, as (keys, _salts).
 
     ``key_rows`` has one row per input row (file and tile, or file and cell),
-    computed from names only.  When more keys are hot than ``HOT_KEYS_MAX``,
-    the set is not broadcast and every key takes the salted fold instead.
+    computed from names only.
     """
-    hot = key_rows.groupBy(*keys).count().where(F.col("count") >= min_rows).select(*keys)
-    n = hot.count()
-    if n == 0:
-        return None
-    if n > HOT_KEYS_MAX:
-        return HotKeys(every_key=True)
-    return HotKeys(keys=hot)
+    counts = key_rows.groupBy(*keys).agg(F.ceil(F.count("*") / F.lit(rows_per_salt)).alias("_salts"))
+    return counts.where(F.col("_salts") > 1)
 
 
 def fold_by_key(
@@ -67,30 +44,23 @@ def fold_by_key(
     refold,
     final,
     final_schema: T.StructType,
-    hot: HotKeys | None = None,
-    buckets: int = SALT_BUCKETS,
+    salts: DataFrame,
 ) -> DataFrame:
-    """Reduce ``rows`` by ``keys``: local fold, salted fold of hot keys, final merge.
+    """Reduce ``rows`` by ``keys``: local fold, salted fold, final merge.
 
     ``first_fold`` maps sorted input rows to partial rows, ``refold`` maps
     sorted partial rows to partial rows, and ``final`` (grouped-iterator form)
-    merges one key's partials into the result.
+    merges one key's partials into the result.  ``salts`` comes from
+    :func:`salts_by_key`; keys it does not list have one salt.
     """
     partial = map_in_arrow(rows.sortWithinPartitions(*keys), first_fold, partial_schema)
-    if hot is not None:
-        salt = F.pmod(F.spark_partition_id(), F.lit(buckets))
-        if hot.every_key:
-            hot_part, cold_part = partial, None
-        else:
-            marked = partial.join(F.broadcast(hot.keys.withColumn("_hot", F.lit(True))), keys, "left")
-            hot_part = marked.where(F.col("_hot").isNotNull()).drop("_hot")
-            cold_part = marked.where(F.col("_hot").isNull()).drop("_hot")
-        spread = (
-            hot_part.withColumn("_salt", salt)
-            .repartition(heavy_partitions(rows.sparkSession), *keys, "_salt")
-            .drop("_salt")
-            .sortWithinPartitions(*keys)
-        )
-        refolded = map_in_arrow(spread, refold, partial_schema)
-        partial = refolded if cold_part is None else cold_part.unionByName(refolded)
-    return apply_in_arrow(partial, keys, final, final_schema)
+    salt = F.pmod(F.spark_partition_id(), F.coalesce(F.col("_salts"), F.lit(1)))
+    salted = (
+        partial.join(F.broadcast(salts), keys, "left")
+        .withColumn("_salt", salt)
+        .repartition(heavy_partitions(rows.sparkSession), *keys, "_salt")
+        .select(*partial_schema.fieldNames(), "_salt")
+        .sortWithinPartitions(*keys)
+        .drop("_salt")
+    )
+    return apply_in_arrow(map_in_arrow(salted, refold, partial_schema), keys, final, final_schema)

@@ -31,7 +31,7 @@ from tessera.functions.raster import UNCOVERED, VOID, band_counts, pack_mask, un
 from tessera.grid import DEFAULT_GRID, DEFAULT_PALETTE, Grid, Palette
 from tessera.functions.arrow import apply_in_arrow, arrow_schema, map_in_arrow
 from tessera.operators.cells import cover_tiles, cut_files, cut_fragments
-from tessera.operators.folding import HOT_ROWS, HotKeys, fold_by_key, hot_keys
+from tessera.operators.folding import ROWS_PER_SALT, fold_by_key, salts_by_key
 from tessera.sources.hgt import staged_index
 
 PATCH_SCHEMA = T.StructType(
@@ -92,12 +92,15 @@ class _Accumulator:
         return self.acc > UNCOVERED
 
     def cropped_patch(self):
-        """(row_off, col_off, n_rows, n_cols, heights, mask) of the covered bounding box."""
+        """(row_off, col_off, n_rows, n_cols, heights, mask) of the covered bounding box.
+
+        Without any covered pixel it is one uncovered pixel, so the tile itself is not lost.
+        """
         cov = self.covered()
         rows = np.flatnonzero(cov.any(axis=1))
         cols = np.flatnonzero(cov.any(axis=0))
         if rows.size == 0:
-            return None
+            return 0, 0, 1, 1, bytes(2), pack_mask(np.zeros((1, 1), dtype=bool))
         r0, r1, c0, c1 = rows[0], rows[-1] + 1, cols[0], cols[-1] + 1
         box = self.acc[r0:r1, c0:c1]
         box_cov = cov[r0:r1, c0:c1]
@@ -144,11 +147,8 @@ def _combine_runs(grid: Grid):
 
 
 def _emit_patch(out, key, acc: _Accumulator) -> None:
-    patch = acc.cropped_patch()
-    if patch is None:
-        return
     z, x, y = key
-    ro, co, nr, nc, h, m = patch
+    ro, co, nr, nc, h, m = acc.cropped_patch()
     for name, v in zip(PATCH_SCHEMA.fieldNames(), (z, x, y, ro, co, nr, nc, h, m)):
         out[name].append(v)
 
@@ -174,11 +174,10 @@ def fragments_as_patches(fragments: DataFrame) -> DataFrame:
     )
 
 
-def merge_patches(patches: DataFrame, grid: Grid = DEFAULT_GRID, hot: HotKeys | None = None) -> DataFrame:
+def merge_patches(patches: DataFrame, salts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Patches -> one raw tile per (z, x, y): element-wise maximum and coverage.
 
-    ``hot`` lists tiles that many inputs touch (see :func:`hot_tiles`); their
-    partial patches take one more salted fold before the final merge.
+    ``salts`` (see :func:`tile_salts`) splits tiles that very many inputs touch.
     """
     tile = ["z", "x", "y"]
     return fold_by_key(
@@ -189,25 +188,25 @@ def merge_patches(patches: DataFrame, grid: Grid = DEFAULT_GRID, hot: HotKeys |
         _combine_runs(grid),
         _final_merge(grid),
         RAW_TILE_SCHEMA,
-        hot,
+        salts,
     )
 
 
-def hot_tiles(cell_keys: DataFrame, grid: Grid = DEFAULT_GRID, min_rows: int = HOT_ROWS) -> HotKeys | None:
-    """Base tiles overlapped by at least ``min_rows`` input cells, from (lat, lng) rows only."""
-    return hot_keys(cover_tiles(cell_keys.select("lat", "lng"), grid).select("z", "x", "y"), ["z", "x", "y"], min_rows)
+def tile_salts(cell_keys: DataFrame, grid: Grid = DEFAULT_GRID, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Into how many parts to split the base tiles that many input cells overlap, from (lat, lng) rows only."""
+    tiles = cover_tiles(cell_keys.select("lat", "lng"), grid).select("z", "x", "y")
+    return salts_by_key(tiles, ["z", "x", "y"], rows_per_salt)
 
 
-def raw_cell_mosaic(cells: DataFrame, grid: Grid = DEFAULT_GRID, hot_rows: int = HOT_ROWS) -> DataFrame:
+def raw_cell_mosaic(cells: DataFrame, grid: Grid = DEFAULT_GRID, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Staged cells -> raw merged base tiles (every tile a cell overlaps)."""
-    hot = hot_tiles(cells, grid, hot_rows)
-    return merge_patches(fragments_as_patches(cut_fragments(cells, grid)), grid, hot)
+    return merge_patches(fragments_as_patches(cut_fragments(cells, grid)), tile_salts(cells, grid, rows_per_salt), grid)
 
 
-def raw_file_mosaic(files: DataFrame, grid: Grid = DEFAULT_GRID, hot_rows: int = HOT_ROWS) -> DataFrame:
+def raw_file_mosaic(files: DataFrame, grid: Grid = DEFAULT_GRID, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Raw height files -> raw merged base tiles, decoding and cutting in one pass."""
-    hot = hot_tiles(staged_index(files), grid, hot_rows)
-    return merge_patches(fragments_as_patches(cut_files(files, grid)), grid, hot)
+    salts = tile_salts(staged_index(files), grid, rows_per_salt)
+    return merge_patches(fragments_as_patches(cut_files(files, grid)), salts, grid)
 
 
 def _clamp_batches(grid: Grid):

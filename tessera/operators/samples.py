@@ -46,8 +46,8 @@ def valid_readings(samples: DataFrame, grid: Grid = DEFAULT_GRID, columns: list[
 
 
 def normalise_source(col: Column) -> Column:
-    """Trim surrounding white space and lower-case; null stays null."""
-    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
+    """Trim surrounding white space of any kind and lower-case; null stays null."""
+    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+\z", ""))
 
 
 def delay_seconds() -> Column:
@@ -198,6 +198,15 @@ def sample_mosaic(samples: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     )
 
 
+def pixel_maxima(samples: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Covered pixels of the base mosaic with their height, as in :func:`sample_mosaic` without counts.
+
+    Re-sent readings cannot change a maximum, so they are not removed first.
+    """
+    placed = with_sample_placement(samples.where(is_valid(grid)).select(*POSITION, "h"), grid)
+    return placed.groupBy(*PIXEL).agg(F.greatest(F.max("h"), F.lit(0)).cast("int").alias("h"))
+
+
 def band_counts_per_tile(pixels: DataFrame, palette: Palette = DEFAULT_PALETTE) -> DataFrame:
     """Covered pixels (z, x, y, h) -> (z, x, y, band, n_pixels)."""
     return pixels.groupBy("z", "x", "y", band(F.col("h"), palette).alias("band")).agg(

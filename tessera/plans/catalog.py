@@ -19,6 +19,7 @@ from tessera.operators.deliveries import duplicate_cell_deliveries as _duplicate
 from tessera.operators.mosaic import (
     fragments_as_patches,
     merge_patches,
+    tile_salts,
     mosaic_files,
     raw_file_mosaic,
     tile_band_counts,
@@ -248,7 +249,7 @@ def sample_mosaic(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_band_counts_per_tile(spark: SparkSession, root: str) -> DataFrame:
     """Covered feed pixels per elevation band of every base tile."""
-    return sample_ops.band_counts_per_tile(sample_ops.sample_mosaic(read_height_samples(spark, root), G), P)
+    return sample_ops.band_counts_per_tile(sample_ops.pixel_maxima(read_height_samples(spark, root), G), P)
 
 
 def max_elevation_per_tile(spark: SparkSession, root: str) -> DataFrame:
@@ -268,7 +269,7 @@ def approx_height_quantiles_per_cell(spark: SparkSession, root: str) -> DataFram
 
 def sample_raw_tiles(samples: DataFrame, grid=DEFAULT_GRID) -> DataFrame:
     """Feed pixels packed into raw base tiles, plus all-sea tiles under present cells."""
-    pixels = sample_ops.sample_mosaic(samples, grid)
+    pixels = sample_ops.pixel_maxima(samples, grid)
     tiles = present_cell_tiles(sample_ops.present_cells(samples, grid), grid)
     return pack_pixels(pixels, tiles, grid)
 
@@ -281,7 +282,7 @@ def render_sample_tiles(spark: SparkSession, root: str) -> DataFrame:
     """
     feed = read_height_samples(spark, root)
     tiles = present_cell_tiles(sample_ops.present_cells(feed, G), G)
-    return pack_long_tiles(render_long(sample_ops.sample_mosaic(feed, G), G, P), tiles, G, P)
+    return pack_long_tiles(render_long(sample_ops.pixel_maxima(feed, G), G, P), tiles, G, P)
 
 
 def sample_pyramid(spark: SparkSession, root: str) -> DataFrame:
@@ -323,7 +324,8 @@ def render_combined_tiles(spark: SparkSession, root: str) -> DataFrame:
         "heights",
         "mask",
     )
-    merged = merge_patches(cell_patches.unionByName(sample_patches), G)
+    salts = tile_salts(hgt.staged_index(read_hgt_listing(spark, root)), G)
+    merged = merge_patches(cell_patches.unionByName(sample_patches), salts, G)
     return render_tiles(merged, G, P)
 
 
@@ -446,15 +448,6 @@ def stream_latest_height_per_position(spark: SparkSession, root: str) -> DataFra
     return feeds.sink(spark, f"{work}/latest", "latest").read()
 
 
-def stream_late_sample_drop(spark: SparkSession, root: str) -> DataFrame:
-    """Daily per-cell counts by measurement time with a watermark that drops late readings."""
-    from tessera.streaming import feeds
-
-    work = work_dir(spark, "late-stream")
-    feeds.late_sample_windows(spark, _feed_stream(spark, root), f"{work}/windows", f"{work}/checkpoint", G)
-    return feeds.sink(spark, f"{work}/windows", "windows").read().drop("day")
-
-
 def stream_tiles_touched(spark: SparkSession, root: str) -> DataFrame:
     """Tiles and ancestors touched by the streamed feed, with their first arrival."""
     from tessera.streaming import feeds

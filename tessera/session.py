@@ -104,7 +104,7 @@ def spread(df: DataFrame) -> DataFrame:
     is passed through untouched.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if len(df._jdf.inputFiles()) >= target:  # known from the file listing; starts no job
         return df
     return df.repartition(target)
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.session import path_exists
+from tessera.session import materialize, path_exists
 
 
 def new_version() -> str:
@@ -93,7 +93,7 @@ class VersionedTable:
         ordered = rows.select(*self.schema.fieldNames()).withColumn("version", F.lit(version))
         order = [*self.partition_cols, *(sort_cols or [])]
         (
-            ordered.repartition(*self.partition_cols)
+            ordered.hint("rebalance", *self.partition_cols)  # as many tasks per partition as its size needs
             .sortWithinPartitions(*order)
             .write.mode("append")
             .option("compression", "zstd")
@@ -127,8 +127,11 @@ class VersionedTable:
 
         Only partitions that receive updates are read and written again, as a
         new version; applying the same updates twice gives the same table.
+        ``updates`` is computed once, into the shared folder, then used for its
+        partitions, its keys and its rows.
         """
+        updates = materialize(updates.select(*self.schema.fieldNames()))
         touched = updates.select(*self.partition_cols).distinct()
         old = self.read().join(F.broadcast(touched), self.partition_cols, "left_semi")
         kept = old.join(updates.select(*keys).distinct(), keys, "left_anti")
-        return self._write(kept.unionByName(updates.select(*self.schema.fieldNames())), False, sort_cols)
+        return self._write(kept.unionByName(updates), False, sort_cols)

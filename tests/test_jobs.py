@@ -128,10 +128,36 @@ def test_feed_scans_push_filters_and_prune_columns(spark, tables):
     assert scan and all("source" not in line for line in scan)
 
 
-def test_mosaic_shuffles_once_by_tile(spark, tables):
+def test_mosaic_decodes_once(spark, tables):
     from tessera.plans import catalog
 
     plan = _plan(catalog.mosaic_tiles(spark, tables["sf0.001"]))
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
-    # One round-robin spread of the tiny listing scan and one hash exchange by tile.
-    assert sum("hashpartitioning(z" in line for line in exchanges) == 1
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "Broadcast" not in line]
+    # The decoded fragments cross one exchange by tile and salt; folded tiles cross a second one by tile.
+    assert sum("hashpartitioning(z" in line and "_salt" in line for line in exchanges) == 1
+    assert sum("content" in line for line in plan.splitlines() if "FileScan" in line) == 1
+
+
+def test_kth_smallest_of_equal_values(spark):
+    df = spark.range(20_000).select((F.when(F.col("id") < 5, F.col("id")).otherwise(7)).alias("v"))
+    assert jobs.kth_smallest(df, "v", 10_000, accuracy=100) == 7
+    assert jobs.kth_smallest(df, "v", 3, accuracy=100) == 2
+
+
+def test_source_loses_any_white_space(spark):
+    from tessera.operators.samples import normalise_source
+
+    df = spark.createDataFrame([("photogrammetry\u00a0",), ("\u2003 Photogrammetry\n",), ("a b",), (None,)], "s string")
+    assert [r[0] for r in df.select(normalise_source(F.col("s"))).collect()] == ["photogrammetry", "photogrammetry", "a b", None]
+
+
+def test_combined_render_keeps_sea_tiles(spark, tables):
+    from tessera.plans import catalog
+
+    root = tables["sf0.001"]
+
+    def keys(df):
+        return {(r.z, r.x, r.y) for r in df.select("z", "x", "y").collect()}
+
+    combined = catalog.render_combined_tiles(spark, root)
+    assert keys(combined) == keys(catalog.mosaic_tiles(spark, root)) | keys(catalog.render_sample_tiles(spark, root))

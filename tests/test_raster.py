@@ -180,8 +180,8 @@ def test_salted_mosaic_equals_plain_mosaic(spark):
         a = rng.integers(-500, 4000, size=(SMALL.n, SMALL.n)).astype(np.int16)
         arrays[(f"resent{i}/N00E000.hgt", 0, i % 2)] = a
     cells = cells_df(spark, arrays).repartition(6)
-    salted = {(r.x, r.y): (bytes(r.heights), r.mask) for r in raw_cell_mosaic(cells, SMALL, hot_rows=1).collect()}
-    plain = {(r.x, r.y): (bytes(r.heights), r.mask) for r in raw_cell_mosaic(cells, SMALL, hot_rows=10**9).collect()}
+    salted = {(r.x, r.y): (bytes(r.heights), r.mask) for r in raw_cell_mosaic(cells, SMALL, rows_per_salt=1).collect()}
+    plain = {(r.x, r.y): (bytes(r.heights), r.mask) for r in raw_cell_mosaic(cells, SMALL, rows_per_salt=10**9).collect()}
     assert salted == plain
     want = brute_mosaic(arrays, SMALL)
     for k, (h, _) in salted.items():
@@ -197,8 +197,8 @@ def test_salted_copy_ranges_equal_plain(spark):
         a = rng.integers(0, 3, size=(SMALL.n, SMALL.n)).astype(np.int16)
         arrays[(f"copy{i}", 1, 1 + i % 3)] = a
     cells = cells_df(spark, arrays).repartition(5)
-    salted = sorted(tuple(r) for r in differing_positions(cells, hot_rows=1).collect())
-    plain = sorted(tuple(r) for r in differing_positions(cells, hot_rows=10**9).collect())
+    salted = sorted(tuple(r) for r in differing_positions(cells, rows_per_salt=1).collect())
+    plain = sorted(tuple(r) for r in differing_positions(cells, rows_per_salt=10**9).collect())
     assert salted == plain
     for lat, lng, n in plain:
         stack = np.stack([a for (_, la, ln), a in arrays.items() if (la, ln) == (lat, lng)])
