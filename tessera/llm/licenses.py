@@ -69,7 +69,7 @@ def _finder(notices: tuple[Notice, ...]) -> tuple[ahocorasick.Automaton, dict[No
     for piece, uses in pieces.items():
         automaton.add_word(piece, (len(piece), uses))
     automaton.make_automaton()
-    fuzzy = {n: regex.compile(f"(?b)(?:{regex.escape(n.phrase)}){{e<={n.edits}}}") for n in notices if n.edits}
+    fuzzy = {n: regex.compile(f"(?e)(?:{regex.escape(n.phrase)}){{e<={n.edits}}}") for n in notices if n.edits}
     return automaton, fuzzy
 
 

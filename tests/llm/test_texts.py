@@ -99,6 +99,13 @@ def test_any_edit_within_the_bound_is_found():
             assert spans, "".join(letters)
 
 
+def test_every_notice_is_found_beside_a_better_one():
+    notice = licenses.Notice("mpl", "mozilla public license", 2)
+    text = b"mozila publik license, mozilla public license. Mozilla publc license"
+    _, spans = licenses.scan(text, (notice,))
+    assert [(s["word"], s["edits"]) for s in spans] == [(0, 2), (3, 0), (6, 1)]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns full of control strings and odd characters.
     parts = ["<|", "|>", "<|end|>", "<|turn|>", "\\", "<\\|", "<", "|", "é", "\n", "😀", "ok", "</s>"]
@@ -141,5 +148,10 @@ def test_articles_without_template(spark, tag):
     rows = [(i, f"http://{'a' if i % 2 else 'b'}.com/{i}", PAGE.format(i=i, tag=tag)) for i in range(40)]
     rows += [(100, None, None), (101, "http://a.com/", ""), (102, "x", "plain &lt;text&gt; <b"), (103, "http://c.com/", "<p>a<p>b</div>c")]
     found = {r.page_id: r.text for r in articles.extract_articles(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
-    assert all(found[i] == f"Head {i}\nOne & two bold {i} x\nAll rights reserved." for i in range(40))
-    assert [found[i] for i in (100, 101, 102, 103)] == ["", "", "plain <text>", "a\nb\nc"]
+    assert all(found[i] == f"Head {i}\n\nOne & two bold {i} x\n\nAll rights reserved." for i in range(40))
+    assert [found[i] for i in (100, 101, 102, 103)] == ["", "", "plain <text>", "a\n\nb\n\nc"]
+
+
+def test_comments_marked_up_as_articles_are_left_out():
+    page = "<article class='post share-wide'><p>Story</p><article class='comment'><p>Nice</p></article></article><article class='reply'>Me too</article>"
+    assert articles.extract(page, None) == "Story"
