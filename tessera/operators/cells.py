@@ -304,32 +304,21 @@ def cell_edge_mismatch(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame
 
     Each cell's edge is the element-wise maximum over its copies.  Row n-1 of
     (lat, lng) meets row 0 of (lat-1, lng) (south) and column n-1 meets column 0
-    of (lat, lng+1) (east).  Edges are tiny next to cells, so after extraction
-    the work is built-in: explode, a partially aggregated max, and an equi-join
-    on (neighbour, position).
+    of (lat, lng+1) (east).  Both lines of a shared edge get the same key, so one
+    pass over the cells and one partially aggregated maximum put them side by side.
     """
-    edges = (
-        cell_edges(cells, grid)
-        .select("lat", "lng", "edge", F.posexplode("values").alias("i", "v"))
-        .groupBy("lat", "lng", "edge", "i")
-        .agg(F.max("v").alias("v"))
+    edge = F.col("edge")
+    lines = cell_edges(cells, grid).select(
+        F.when(edge == "top", F.col("lat") + 1).otherwise(F.col("lat")).alias("lat"),
+        F.when(edge == "left", F.col("lng") - 1).otherwise(F.col("lng")).alias("lng"),
+        F.when(edge.isin("top", "bottom"), "south").otherwise("east").alias("side"),
+        edge.isin("bottom", "right").alias("own"),
+        F.posexplode("values").alias("i", "v"),
     )
-    bottom = edges.where(F.col("edge") == "bottom").select(
-        "lat", "lng", "i", F.col("v").alias("a"), (F.col("lat") - 1).alias("n_lat"), F.col("lng").alias("n_lng")
-    )
-    right = edges.where(F.col("edge") == "right").select(
-        "lat", "lng", "i", F.col("v").alias("a"), F.col("lat").alias("n_lat"), (F.col("lng") + 1).alias("n_lng")
-    )
-    top = edges.where(F.col("edge") == "top").select(
-        F.col("lat").alias("n_lat"), F.col("lng").alias("n_lng"), "i", F.col("v").alias("b")
-    )
-    left = edges.where(F.col("edge") == "left").select(
-        F.col("lat").alias("n_lat"), F.col("lng").alias("n_lng"), "i", F.col("v").alias("b")
-    )
-    south = bottom.join(top, ["n_lat", "n_lng", "i"]).withColumn("side", F.lit("south"))
-    east = right.join(left, ["n_lat", "n_lng", "i"]).withColumn("side", F.lit("east"))
     return (
-        south.unionByName(east)
+        lines.groupBy("lat", "lng", "side", "i")
+        .agg(F.max(F.when(F.col("own"), F.col("v"))).alias("a"), F.max(F.when(~F.col("own"), F.col("v"))).alias("b"))
+        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
         .groupBy("lat", "lng", "side")
         .agg(F.sum((F.col("a") != F.col("b")).cast("long")).alias("n_mismatch"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.arrow import arrow_schema, map_in_arrow
 from tessera.functions.placement import parent_xy, quadrant, tile_key
+from tessera.functions.png import decode_rgb
 from tessera.grid import DEFAULT_GRID, DEFAULT_PALETTE, Grid, Palette
 from tessera.session import materialize
 from tessera.sources.tile_store import decode_tiles
@@ -231,3 +232,53 @@ def pyramid_level_summary(tiles: DataFrame) -> DataFrame:
         F.sum("green_sum").cast("long").alias("green_sum"),
         F.sum("blue_sum").cast("long").alias("blue_sum"),
     )
+
+
+def _changed_pixel_batches(grid: Grid):
+    """(key, z, png, rgb) -> state and changed pixels of every rebuilt tile."""
+    schema = arrow_schema(REPAIR_DIFF_SCHEMA)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            states, counts = [], []
+            for png, rgb in zip(batch.column("png").to_pylist(), batch.column("rgb").to_pylist(), strict=True):
+                former = decode_rgb(png, grid.t, grid.t)
+                if former is None:
+                    states.append("restored")
+                    counts.append(None)
+                    continue
+                old, new = (np.frombuffer(v, np.uint8).reshape(-1, 3) for v in (former, rgb))
+                counts.append(int((old != new).any(axis=1).sum()))
+                states.append("changed" if counts[-1] else "same")
+            columns = [batch.column("key"), batch.column("z"), pa.array(states, pa.string()), pa.array(counts, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    return run
+
+
+REPAIR_DIFF_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType(), False),
+        T.StructField("z", T.IntegerType(), False),
+        T.StructField("state", T.StringType(), False),
+        T.StructField("n_pixels", T.IntegerType(), True),
+    ]
+)
+
+
+def repaired_store_diff(before: DataFrame, rebuilt: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """What a repair did to every key of a store: (key, z, state, n_pixels).
+
+    ``before`` is the store as it was, ``rebuilt`` the tiles (z, x, y, rgb) that the repair
+    stored.  A tile is kept (not rebuilt), added (no such key before), restored (its image
+    was missing or unreadable), changed or same; n_pixels counts the pixels whose colour
+    differs, for the last two.  Of rows that repeat a key, the one stored last counts.
+    """
+    new = rebuilt.select(tile_key(F.col("z"), F.col("x"), F.col("y")).alias("key"), F.col("z").alias("new_z"), "rgb")
+    keys = before.select("key", "z").distinct()
+    untouched = keys.join(new, "key", "left_anti").select("key", "z", F.lit("kept").alias("state"))
+    added = new.join(keys, "key", "left_anti").select("key", F.col("new_z").alias("z"), F.lit("added").alias("state"))
+    former = before.join(new.select("key"), "key", "left_semi").groupBy("key").agg(F.max_by("png", "stored_at").alias("png"))
+    both = former.join(new, "key").select("key", F.col("new_z").alias("z"), "png", "rgb")
+    listed = untouched.unionByName(added).withColumn("n_pixels", F.lit(None).cast("int"))
+    return listed.unionByName(map_in_arrow(both, _changed_pixel_batches(grid), REPAIR_DIFF_SCHEMA))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HGT_FILES_SCHEMA = T.StructType(
@@ -55,11 +58,12 @@ def read_hgt_listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_height_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """Raw height files from a folder tree, one row per whole file.
+    """Raw height files from a folder tree, one row per whole file, at any depth.
 
-    Zero-byte files are not listed by Spark's binary file source.
+    Spark's binary file source leaves out empty files, so these are added from
+    the folder listing.  Names that begin with a dot or an underscore are skipped.
     """
-    return (
+    full = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
@@ -67,6 +71,34 @@ def read_height_files(spark: SparkSession, path: str, glob: str = "*") -> DataFr
         .select("path", "modificationTime", "length", "content")
         .withColumnRenamed("modificationTime", "modification_time")
     )
+    empty = spark.createDataFrame(_empty_files(spark, path, glob), "path string, millis bigint").select(
+        "path", F.timestamp_millis("millis").alias("modification_time"), F.lit(0).cast("long").alias("length"),
+        F.lit(b"").alias("content"),
+    )
+    return full.unionByName(empty)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, as Spark writes it in the paths of files below it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(hadoop_path).toString()
+
+
+def _empty_files(spark: SparkSession, path: str, glob: str) -> list[tuple[str, int]]:
+    """Path and modification time of the empty files under a folder; only these are kept in memory."""
+    root = qualified(spark, path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listing = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hadoop_path, True)
+    found = []
+    while listing.hasNext():
+        status = listing.next()
+        if status.getLen() == 0:
+            name = status.getPath().toString()
+            parts = name.removeprefix(root).strip("/").split("/")
+            if fnmatchcase(parts[-1], glob) and not any(p.startswith((".", "_")) for p in parts):
+                found.append((name, status.getModificationTime()))
+    return found
 
 
 def read_height_samples(spark: SparkSession, root: str) -> DataFrame:

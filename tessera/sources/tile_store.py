@@ -14,10 +14,11 @@ store.
 """
 
 from collections.abc import Iterator
-import os
+import re
 import uuid
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -156,16 +157,19 @@ def _export_batches(root: str):
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = fs.FileSystem.from_uri(root)
+        base = base.rstrip("/")
+        drafts = f"{base}.drafts"  # beside the served tree, so a killed task leaves nothing in it
+        storage.create_dir(drafts)
         for batch in batches:
             rel, keys, sizes = [], [], []
             for key, z, x, y, png in zip(*(batch.column(n).to_pylist() for n in ("key", "z", "x", "y", "png"))):
                 rel_path = f"{z}/{x}/{y}.png"
-                target = os.path.join(root, rel_path)
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                tmp = f"{target}.{uuid.uuid4().hex}.part"
-                with open(tmp, "wb") as fh:
-                    fh.write(png)
-                os.replace(tmp, target)
+                storage.create_dir(f"{base}/{z}/{x}")
+                draft = f"{drafts}/{uuid.uuid4().hex}"
+                with storage.open_output_stream(draft) as out:
+                    out.write(png)
+                storage.move(draft, f"{base}/{rel_path}")
                 rel.append(rel_path)
                 keys.append(key)
                 sizes.append(len(png))
@@ -188,10 +192,11 @@ EXPORT_SCHEMA = T.StructType(
 def export_tiles(store: DataFrame, root: str) -> DataFrame:
     """Write every non-null png to ``root/z/x/y.png`` from the executors.
 
-    ``root`` must be a folder every executor can write (a shared mount).  Each
-    file is written under a unique temporary name and renamed into place, so a
+    ``root`` is a folder every executor can write: a shared mount, or the address of
+    a storage that Arrow knows (hdfs, s3, gs, abfs); others raise an error.  Each
+    file is written under a unique name in ``<root>.drafts`` and moved into place, so a
     retried task rewrites the same bytes.  The result lists the files written;
     cache or save it, since each evaluation writes the files again.
     """
     rows = store.where(F.col("png").isNotNull()).select("key", "z", "x", "y", "png")
-    return map_in_arrow(rows, _export_batches(root.removeprefix("file:")), EXPORT_SCHEMA)
+    return map_in_arrow(rows, _export_batches(re.sub("^file:/*", "/", root)), EXPORT_SCHEMA)

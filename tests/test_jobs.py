@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.grid import DEFAULT_GRID
+from tessera.functions.png import encode_rgb
+from tessera.grid import DEFAULT_GRID, Grid
+from tessera.operators.store import repaired_store_diff, tile_store_level_summary
 from tessera.plans import jobs
 from tessera.sources.staging import StagingTable
 from tessera.sources.tables import HGT_FILES_SCHEMA
+from tessera.sources.tile_store import export_tiles
 
 
 def _files(spark, names, day0=1):
@@ -161,3 +164,68 @@ def test_combined_render_keeps_sea_tiles(spark, tables):
 
     combined = catalog.render_combined_tiles(spark, root)
     assert keys(combined) == keys(catalog.mosaic_tiles(spark, root)) | keys(catalog.render_sample_tiles(spark, root))
+
+
+def test_folder_tree_is_staged_with_empty_files(spark, tmp_path):
+    folder = tmp_path / "in coming"
+    samples = np.arange(6, dtype=">i2").tobytes()
+    names = {"N01E001.hgt": samples, "a/b/é ü%20/s02w003.HGT": samples, "a/N04E004.hgt": b"", "a/.hidden/N05E005.hgt": b"",
+             "a/notes.txt": b"", "_old/N06E006.hgt": samples}
+    for name, content in names.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    staging = str(tmp_path / "staging")
+    found = {r.rel_path: r for r in jobs.ingest_folder(spark, str(folder), staging).collect()}
+    assert {k: (r.lat, r.lng, r.size) for k, r in found.items()} == {
+        "N01E001.hgt": (1, 1, 12), "a/b/é ü%20/s02w003.HGT": (-2, -3, 12), "a/N04E004.hgt": (4, 4, 0)}
+    cells = {k: np.frombuffer(r.heights, "<i2") for k, r in found.items()}
+    assert all(len(c) == DEFAULT_GRID.n**2 for c in cells.values())
+    assert not cells["a/N04E004.hgt"].any()
+    assert cells["N01E001.hgt"][:7].tolist() == [0, 1, 2, 3, 4, 5, 0]
+    assert [r.reason for r in StagingTable(spark, staging).quarantine().collect()] == ["bad_name"]
+
+
+def test_repair_diff_names_every_kind_of_change(spark):
+    grid = Grid(n=37, s=26, t=8, zoom=8)
+    old = np.zeros((8, 8, 3), np.uint8)
+    new = old.copy()
+    new[0, :3] = 9
+    new[1, 1, 2] = 1
+    image = encode_rgb(old.tobytes(), 8, 8)
+    early, late = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    before = spark.createDataFrame(
+        [("8/0/0", 8, 0, 0, image, early), ("7/0/0", 7, 0, 0, image, late), ("7/0/0", 7, 0, 0, None, early),
+         ("6/0/0", 6, 0, 0, image, early), ("5/0/0", 5, 0, 0, None, early), ("4/0/0", 4, 0, 0, image[:20], early)],
+        "key string, z int, x int, y int, png binary, stored_at timestamp")
+    rebuilt = spark.createDataFrame(
+        [(z, 0, 0, (new if z == 7 else old).tobytes()) for z in range(3, 8)], "z int, x int, y int, rgb binary")
+    found = {r.key: (r.z, r.state, r.n_pixels) for r in repaired_store_diff(before, rebuilt, grid).collect()}
+    assert found == {"8/0/0": (8, "kept", None), "7/0/0": (7, "changed", 4), "6/0/0": (6, "same", 0),
+                     "5/0/0": (5, "restored", None), "4/0/0": (4, "restored", None), "3/0/0": (3, "added", None)}
+
+
+def test_export_leaves_only_tiles_and_refuses_unknown_storage(spark, tmp_path):
+    store = spark.createDataFrame([("1/2/3", 1, 2, 3, b"png"), ("1/2/4", 1, 2, 4, None)], "key string, z int, x int, y int, png binary")
+    for _ in range(2):
+        assert [tuple(r) for r in export_tiles(store, f"file:{tmp_path}/tree").collect()] == [("1/2/3.png", "1/2/3", 3)]
+    assert [str(p.relative_to(tmp_path / "tree")) for p in (tmp_path / "tree").rglob("*") if p.is_file()] == ["1/2/3.png"]
+    assert not list((tmp_path / "tree.drafts").iterdir())
+    with pytest.raises(Exception, match="nowhere"):
+        export_tiles(store, "nowhere://host/tree").collect()
+
+
+def test_level_summary_counts_images_by_state(spark):
+    day = [dt.datetime(2026, 3, d) for d in range(1, 5)]
+    image = encode_rgb(bytes(192), 8, 8)
+    store = spark.createDataFrame(
+        [(2, 1, 7, image, day[1]), (2, 5, 3, None, day[0]), (2, 4, 4, b"broken", day[3]), (1, 0, 0, image, day[2])],
+        "z int, x int, y int, png binary, stored_at timestamp")
+    rows = {r.z: tuple(r)[1:] for r in tile_store_level_summary(store, Grid(n=37, s=26, t=8, zoom=8)).collect()}
+    assert rows == {2: (3, 1, 1, 1, 1, 5, 3, 7, day[0], day[3]), 1: (1, 1, 0, 0, 0, 0, 0, 0, day[2], day[2])}
+
+
+def test_shared_edges_need_one_scan(spark, tables):
+    from tessera.plans import catalog
+
+    plan = catalog.cell_edge_mismatch(spark, tables["sf0.001"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
