@@ -3,14 +3,14 @@
 The model is a trie of byte contexts with the symbols that followed each.  A byte is
 predicted from the last ORDER bytes.  If it never followed them, the model escapes to a
 context one byte shorter, leaves out the symbols just ruled out, and tries again.  The
-chance to escape is (q + r) / (n + q) for a context seen n times with q different
-successors in the trie, and r times with one that is too rare for it.
-
-Counts cover the whole training part of the corpus and are summed by Spark.  The trie
-keeps entries that make up at least one in ENTRIES of all training bytes, so
-each order holds at most ENTRIES of them, and every worker can hold the trie.
-A word-frequency baseline comes with it: frequent words are looked up in the same
-bounded way, all others by a join.
+chance to escape is q / (n + q) for a context seen n times with q different successors.
+
+Counts cover the whole training part of the corpus and every one of them is used.  What
+a byte costs depends on it and the ORDER bytes before it alone, so Spark works out the
+cost of each such gram once.  The tasks that do this hold the trie's branches for a few contexts
+at a time, beside its short contexts, whose number the alphabet bounds.  Texts look up
+the most frequent grams in a table that every worker holds, and all others by a join.
+A word-frequency baseline comes with it and is looked up in the same way.
 """
 
 from __future__ import annotations
@@ -30,12 +30,15 @@ from tessera.llm.shared import stage, text_bytes
 from tessera.session import ship_package
 
 ORDER = 4
+# Grams whose costs every worker holds.
 ENTRIES = 1 << 21
 FREQUENT_WORDS = 1 << 20
 # Never part of UTF-8: stands before and after every text.
 EDGE = b"\xff"
 _MASKS = [np.uint64((1 << 8 * (order + 1)) - 1) for order in range(ORDER + 1)]
 _SLICE = 1 << 20
+# Grams whose costs are worked out at once.
+_BRANCHES = 1 << 18
 _WORD, _GRAM = 0, 1
 
 
@@ -69,28 +72,22 @@ class Contexts:
 
     def __post_init__(self) -> None:
         self.contexts, self.first, self.kinds = np.unique(self.grams >> np.uint64(8), return_index=True, return_counts=True)
-        self.kept = np.add.reduceat(self.counts, self.first) if len(self.first) else np.zeros(0)
+        self.seen = np.add.reduceat(self.counts, self.first) if len(self.first) else np.zeros(0)
 
     def link(self, shorter: Contexts | None, mask: np.uint64) -> None:
         """Work out all costs, given the next shorter contexts."""
-        self.seen = self.kept
-        if shorter and len(self.first):  # a context occurs as often as the gram it is
-            at, hit = _find(shorter.grams, self.contexts)
-            self.seen = np.maximum(self.kept, np.where(hit, shorter.counts[at], 0))
-        self.total, self.escape = _costs(self.seen, self.kept, self.kinds)
+        self.total, self.escape = _costs(self.seen, self.kinds)
         self.next_total = self.next_escape = np.zeros(0)
         if shorter and len(self.first):
             ruled_out = np.add.reduceat(shorter.counts[np.searchsorted(shorter.grams, self.grams & mask)], self.first)
             parent = np.searchsorted(shorter.contexts, self.contexts & (mask >> np.uint64(8)))
-            self.next_total, self.next_escape = _costs(
-                shorter.seen[parent] - ruled_out, shorter.kept[parent] - ruled_out, shorter.kinds[parent] - self.kinds
-            )
+            self.next_total, self.next_escape = _costs(shorter.seen[parent] - ruled_out, shorter.kinds[parent] - self.kinds)
 
 
-def _costs(seen: np.ndarray, kept: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _costs(seen: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Logs of n + q and of the escape chance; a context with nothing left costs nothing to leave."""
     total = np.log10(np.maximum(seen + kinds, 1))
-    return total, np.where(kinds > 0, np.log10(np.maximum(seen - kept + kinds, 1)) - total, 0.0)
+    return total, np.where(kinds > 0, np.log10(np.maximum(kinds, 1)) - total, 0.0)
 
 
 def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,13 +98,21 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == values
 
 
+def link_orders(grams_by_order: list[tuple[np.ndarray, np.ndarray]], shorter: list[Contexts] | None = None) -> list[Contexts]:
+    """Contexts of rising order with their costs, on top of shorter ones that have theirs."""
+    orders = list(shorter or [])
+    for grams, counts in grams_by_order:
+        contexts = Contexts(grams, counts)
+        contexts.link(orders[-1] if orders else None, _MASKS[max(0, len(orders) - 1)])
+        orders.append(contexts)
+    return orders
+
+
 class ByteModel:
-    """The trie, ready to score texts."""
+    """The trie, or the branches of some contexts, ready to score bytes."""
 
-    def __init__(self, grams_by_order: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        self.orders = [Contexts(*o) for o in grams_by_order]
-        for order, contexts in enumerate(self.orders):
-            contexts.link(self.orders[order - 1] if order else None, _MASKS[max(0, order - 1)])
+    def __init__(self, grams_by_order: list[tuple[np.ndarray, np.ndarray]], shorter: list[Contexts] | None = None) -> None:
+        self.orders = link_orders(grams_by_order, shorter)
         top = self.orders[ORDER]
         self.direct = np.log10(top.counts) - np.repeat(top.total, top.kinds)
         self.unseen = -np.log10(max(1, 256 - len(self.orders[0].grams)))
@@ -161,9 +166,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
+    layout = "kind int, key bigint, n bigint"
+    trained_on = rows.where("not held_out").select("text").mapInArrow(_count_batches, layout).withColumn("uses", F.col("n"))
+    others = rows.where("held_out").select("text").mapInArrow(_count_batches, layout).where(F.col("kind") == _GRAM)
     counts = stage(
-        rows.where("not held_out").select("text").mapInArrow(_count_batches, "kind int, key bigint, n bigint")
-        .groupBy("kind", "key").agg(F.sum("n").alias("n")),
+        trained_on.unionByName(others.select("kind", "key", F.lit(0).cast("long").alias("n"), F.col("n").alias("uses")))
+        .groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")),
         "corpus-counts",
     )
     words, grams = counts.where(F.col("kind") == _WORD), counts.where(F.col("kind") == _GRAM)
@@ -171,50 +179,85 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ends = grams.where(F.col("key").bitwiseAND(255) == 255).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     trained, kinds = size["n"] + ends, size["kinds"] + (ends > 0)
     frequent = words.where(F.col("n") * FREQUENT_WORDS >= trained).orderBy("key").select("key", "n").toArrow()
+    costs = stage(_gram_costs(grams), "gram-costs")
+    common = _most_used(costs)
+    held = costs.where(common).orderBy("key").select("key", "cost").toArrow()
     model = spark.sparkContext.broadcast((
-        ByteModel(_trie(grams)), frequent["key"].to_numpy(), frequent["n"].to_numpy().astype(float), float(ends),
+        held["key"].to_numpy().astype(np.uint64), held["cost"].to_numpy(), frequent["key"].to_numpy(), frequent["n"].to_numpy().astype(float), float(ends),
     ))
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = stage(
         rows.mapInArrow(
             partial(_score_batches, model),
-            f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, known double, score double, rare array<struct<key bigint, n bigint>>",
+            f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, known double, score double, rare array<struct<kind int, key bigint, n bigint>>",
         ).withColumn("row", F.monotonically_increasing_id()),
         "scored-texts",
     )
+    others = words.select("kind", "key", F.log10(F.col("n") + 0.1).alias("cost")).unionByName(costs.where(~common).select(F.lit(_GRAM).alias("kind"), "key", "cost"))
+    is_word, share = F.col("kind") == _WORD, F.col("times") * F.col("cost")
     rare = (
-        scored.select("row", F.explode("rare").alias("w")).select("row", "w.key", F.col("w.n").alias("times"))
-        .join(words.select("key", "n"), "key")
+        scored.select("row", F.explode("rare").alias("w")).select("row", "w.kind", "w.key", F.col("w.n").alias("times"))
+        .join(others, ["kind", "key"])
         .groupBy(F.col("row").alias("rare_row"))
-        .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 0.1)).alias("rare_sum"))
+        .agg(F.sum(F.when(is_word, F.col("times"))).alias("rare_known"), F.sum(F.when(is_word, share)).alias("rare_sum"),
+             F.sum(F.when(~is_word, share)).alias("rare_score"))
     )
     known = F.col("n_known") + F.coalesce("rare_known", F.lit(0))
     sums = F.col("known") + F.coalesce("rare_sum", F.lit(0.0)) + (F.col("n_tokens") - known) * F.log10(F.lit(0.1))
     scale = F.log10(F.lit(float(trained)) + 0.1 * (kinds + 1))
     return scored.join(rare, F.col("row") == F.col("rare_row"), "left").select(
         "doc_id", "held_out", "n_tokens", known.alias("n_known"), F.lit(trained).cast("long").alias("train_tokens"),
-        (sums - F.col("n_tokens") * scale).alias("base_score"), "score",
+        (sums - F.col("n_tokens") * scale).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
 
 
-def _trie(grams: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The frequent entries of every order, at most ENTRIES each."""
-    masks = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(int(m)).alias("mask")) for k, m in enumerate(_MASKS)])
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    kept = (
-        grams.select("key", "n", F.explode(masks).alias("o"))
-        .groupBy(F.col("o.k").alias("k"), F.col("key").bitwiseAND(F.col("o.mask")).alias("gram"))
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") * ENTRIES >= total)
-        .toArrow()
-    )
-    order, gram, n = (kept[c].to_numpy() for c in ("k", "gram", "n"))
-    found = []
-    for k in range(ORDER + 1):
-        mine = np.flatnonzero(order == k)
-        mine = mine[np.argsort(gram[mine])]
-        found.append((gram[mine].astype(np.uint64), n[mine].astype(float)))
-    return found
+def _gram_costs(grams: DataFrame) -> DataFrame:
+    """What the last byte of every gram costs under the whole trie: key, uses, cost."""
+    low = ORDER - 2
+    short = grams.where("n > 0").groupBy(F.col("key").bitwiseAND(int(_MASKS[low])).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    keys, n = short["gram"].to_numpy().astype(np.uint64), short["n"].to_numpy()
+    shorter = grams.sparkSession.sparkContext.broadcast(link_orders([_summed(keys, n, order) for order in range(low + 1)]))
+    branch = F.shiftright("key", 8).bitwiseAND(int(_MASKS[low]))  # all but the first byte of the context
+    dealt = grams.select(branch.alias("branch"), "key", "n", "uses").repartition("branch").sortWithinPartitions("branch")
+    return dealt.mapInArrow(partial(_cost_batches, shorter), "key bigint, uses bigint, cost double")
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of an order, from those of a higher one."""
+    grams, where = np.unique(keys & _MASKS[order], return_inverse=True)
+    return grams, np.bincount(where, counts, len(grams)).astype(float)
+
+
+def _cost_batches(shorter, source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Costs of grams that arrive sorted by branch; a branch has at most 65,536 of them."""
+    held = np.zeros((4, 0), np.int64)
+    for batch in source:
+        held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        if held.shape[1] >= _BRANCHES:
+            whole = np.searchsorted(held[0], held[0, -1])  # the last branch may go on
+            yield _costed(shorter.value, held[:, :whole])
+            held = held[:, whole:]
+    yield _costed(shorter.value, held)
+
+
+def _costed(shorter: list[Contexts], held: np.ndarray) -> pa.RecordBatch:
+    _, keys, n, uses = held
+    grams, learned = keys.astype(np.uint64), n > 0
+    model = ByteModel([_summed(grams[learned], n[learned], order) for order in (ORDER - 1, ORDER)], shorter)
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(uses), pa.array(model.bytes_log10(grams))], ["key", "uses", "cost"])
+
+
+def _most_used(costs: DataFrame) -> Column:
+    """Whether a gram is among the most used ones, of which there are at most ENTRIES."""
+    level = F.floor(4 * F.log2("uses"))
+    cut, held = 1 << 20, 0
+    for found, n in costs.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += n
+        if held > ENTRIES:
+            break
+        cut = found
+    return level >= cut
 
 
 def _count_batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,13 +304,13 @@ def _counted(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 
 
 def _score_batches(shared, source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    model, frequent, times, ends = shared.value
+    grams, costs, frequent, times, ends = shared.value
     logs, names = np.log10(times + 0.1), ["n_tokens", "n_known", "known", "score"]
-    rare_type = pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())]))
+    rare_type = pa.list_(pa.struct([("kind", pa.int32()), ("key", pa.int64()), ("n", pa.int64())]))
     for whole in source:
         for at in range(0, len(whole), 512):
             batch = whole.slice(at, 512)
-            figures, rare_keys, rare_counts, rare_ends = [], [], [], [0]
+            figures, rare, rare_ends = [], [], [0]
             for text in text_bytes(batch.column(2)):
                 text = text.lower()
                 words = Counter(text.split())
@@ -275,11 +318,19 @@ def _score_batches(shared, source: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 n = np.fromiter(words.values(), np.int64, len(words))
                 place, hit = _find(frequent, keys)
                 known = float(n[hit] @ logs[place[hit]]) + (np.log10(ends + 0.1) if ends else 0.0)
-                figures.append((int(n.sum()) + 1, int(n[hit].sum()) + (ends > 0), known, model.log10(text)))
-                rare_keys.append(keys[~hit])
-                rare_counts.append(n[~hit])
-                rare_ends.append(rare_ends[-1] + len(rare_keys[-1]))
-            entries = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (rare_keys, rare_counts)], ["key", "n"])
+                score, unusual = 0.0, [(_WORD, keys[~hit], n[~hit])]
+                for part in byte_grams(text):
+                    at_gram, held = _find(grams, part)
+                    score += float(costs[at_gram[held]].sum())
+                    if not held.all():
+                        unusual.append((_GRAM, *np.unique(part[~held].astype(np.int64), return_counts=True)))
+                figures.append((int(n.sum()) + 1, int(n[hit].sum()) + (ends > 0), known, score))
+                rare += unusual
+                rare_ends.append(rare_ends[-1] + sum(len(x[1]) for x in unusual))
+            kinds = np.repeat(np.array([x[0] for x in rare], np.int32), [len(x[1]) for x in rare])
+            entries = pa.StructArray.from_arrays(
+                [pa.array(kinds), *(pa.array(np.concatenate([x[i] for x in rare])) for i in (1, 2))], ["kind", "key", "n"]
+            )
             rare = pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), entries).cast(rare_type)
             columns = [pa.array(c, t) for c, t in zip(zip(*figures, strict=True), (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)]
             yield pa.RecordBatch.from_arrays(

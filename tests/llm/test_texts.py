@@ -76,6 +76,21 @@ def test_word_baseline_and_learning(spark, monkeypatch, frequent):
     assert told > chars * math.log10(1 / 27)  # better than any letter being equally likely
 
 
+@pytest.mark.parametrize("held", [1 << 21, 50, 0])
+def test_rare_grams_count_as_well(spark, monkeypatch, held):
+    monkeypatch.setattr(language_model, "ENTRIES", held)
+    monkeypatch.setattr(language_model, "_BRANCHES", 7)
+    texts = ["the cat sat on the mat", "that hat", None, "Zebra é", "the dog sat"] * 3 + ["once: quixotic"]
+    found = language_model.score_documents(spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")).collect()
+    learned = [(texts[r.doc_id] or "").lower().encode() for r in found if not r.held_out]
+    assert len(learned) < len(found) == len(texts)
+    grams = np.concatenate([part for t in learned for part in language_model.byte_grams(t)])
+    trie = [np.unique(grams & np.uint64(256 ** (k + 1) - 1), return_counts=True) for k in range(language_model.ORDER + 1)]
+    model = language_model.ByteModel([(keys, n.astype(float)) for keys, n in trie])
+    for r in found:
+        assert r.score == pytest.approx(model.log10((texts[r.doc_id] or "").lower().encode()))
+
+
 def test_notices_with_and_without_errors(spark):
     rows = [
         (1, "All rights  RESERVED, cc-by; cc by cc by."), (2, "Released undr the MIT licence"), (3, None), (4, ""),
