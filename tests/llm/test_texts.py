@@ -170,3 +170,19 @@ def test_articles_without_template(spark, tag):
 def test_comments_marked_up_as_articles_are_left_out():
     page = "<article class='post share-wide'><p>Story</p><article class='comment'><p>Nice</p></article></article><article class='reply'>Me too</article>"
     assert articles.extract(page, None) == "Story"
+
+
+def site(spark, page: str, n: int = 60) -> list[str]:
+    """The articles of made-up pages of one host; `{i}` is the page's number and `{word}` a name of its own."""
+    words = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(n)]
+    rows = [(i, "http://a.com/", page.replace("{i}", str(i)).replace("{word}", w)) for i, w in enumerate(words)]
+    found = articles.extract_articles(spark.createDataFrame(rows, "page_id int, url string, html string").coalesce(1))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_template_is_found_on_large_hosts_and_long_pages(spark):
+    page = "<body><div>Our fine site</div><div id='post-{i}' class='{word}'>Text {i}</div><div>Ring us</div></body>"
+    assert site(spark, page, 300) == [f"Text {i}" for i in range(300)]
+    long = "".join(f"<h2>Head {k} of {{i}}</h2><p>Part {k} of {{i}}</p>" for k in range(40))
+    texts = site(spark, f"<body>{long}<div>Ring us</div></body>", 20)
+    assert texts[7].split("\n\n") == [f"{x} {k} of 7" for k in range(40) for x in ("Head", "Part")]
