@@ -186,3 +186,8 @@ def test_template_is_found_on_large_hosts_and_long_pages(spark):
     long = "".join(f"<h2>Head {k} of {{i}}</h2><p>Part {k} of {{i}}</p>" for k in range(40))
     texts = site(spark, f"<body>{long}<div>Ring us</div></body>", 20)
     assert texts[7].split("\n\n") == [f"{x} {k} of 7" for k in range(40) for x in ("Head", "Part")]
+
+
+def test_all_varying_text_is_kept(spark):
+    page = "<body><div>Our fine site</div><h1>Head {i}</h1><div class='lead'>Lead {i}</div><div class='text'>" + "Long text {i}. " * 30 + "</div></body>"
+    assert site(spark, page) == [f"Head {i}\n\nLead {i}\n\n" + " ".join([f"Long text {i}."] * 30) for i in range(60)]
