@@ -191,3 +191,9 @@ def test_template_is_found_on_large_hosts_and_long_pages(spark):
 def test_all_varying_text_is_kept(spark):
     page = "<body><div>Our fine site</div><h1>Head {i}</h1><div class='lead'>Lead {i}</div><div class='text'>" + "Long text {i}. " * 30 + "</div></body>"
     assert site(spark, page) == [f"Head {i}\n\nLead {i}\n\n" + " ".join([f"Long text {i}."] * 30) for i in range(60)]
+
+
+def test_text_beside_article_elements_is_kept(spark):
+    page = "<body><div>Our fine site</div><div>" + "Main text {i}. " * 9 + "</div><article>See {i}</article></body>"
+    assert site(spark, page) == [" ".join([f"Main text {i}."] * 9) + f"\n\nSee {i}" for i in range(60)]
+    assert site(spark, page, 1)[0].endswith("Main text 0.\n\nSee 0")  # one page does not show what is template
