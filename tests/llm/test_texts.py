@@ -197,3 +197,10 @@ def test_text_beside_article_elements_is_kept(spark):
     page = "<body><div>Our fine site</div><div>" + "Main text {i}. " * 9 + "</div><article>See {i}</article></body>"
     assert site(spark, page) == [" ".join([f"Main text {i}."] * 9) + f"\n\nSee {i}" for i in range(60)]
     assert site(spark, page, 1)[0].endswith("Main text 0.\n\nSee 0")  # one page does not show what is template
+
+
+@pytest.mark.parametrize("outer", ["div class='content has-sidebar'", "div class='page no-header'", "form id='form'", "div class='widget'"])
+def test_containers_of_the_article_are_no_asides(outer):
+    inner = "<div class='site-header'>Home</div><article class='post comments-open'><p>Story of the day</p></article>"
+    page = f"<body><{outer}>{inner}<ul class='menu'><li>One<li>Two</ul></{outer.split()[0]}><div class='comments'>Nice</div></body>"
+    assert articles.extract(page, None) == "Story of the day"
