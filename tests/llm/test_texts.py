@@ -204,3 +204,9 @@ def test_containers_of_the_article_are_no_asides(outer):
     inner = "<div class='site-header'>Home</div><article class='post comments-open'><p>Story of the day</p></article>"
     page = f"<body><{outer}>{inner}<ul class='menu'><li>One<li>Two</ul></{outer.split()[0]}><div class='comments'>Nice</div></body>"
     assert articles.extract(page, None) == "Story of the day"
+
+
+def test_deeply_nested_blocks_close_where_they_should(spark):
+    deep = "<div>" * 3000 + "Deep {i}<div class='menu'>Menu {i}</div>" + "</div>" * 3000
+    page = f"<body><div>Our fine site</div><article><p>Start {{i}}</p>{deep}<p>End {{i}}</p></article></body>"
+    assert site(spark, page, 12) == [f"Start {i}\n\nDeep {i}\n\nEnd {i}" for i in range(12)]
