@@ -11,7 +11,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Settings that suit raster work: rows of a few megabytes each.
 RASTER_CONF = {
@@ -124,6 +126,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """`df` with a column of row numbers 0, 1, 2 ... in the order of its partitions and their rows.
+
+    The rows are computed once, into the shared folder, with their partition and their place in
+    it.  The numbers follow from the sizes of the partitions, so they are exact
+    however the written table is read, and no task sees more than its share.
+    """
+    path = work_dir(df.sparkSession, "numbered")
+    mark = F.monotonically_increasing_id()  # the partition in the upper 31 bits, the place in the lower 33
+    df.withColumn(name, mark).write.parquet(path)
+    schema = T.StructType([*df.schema.fields, T.StructField(name, T.LongType())])
+    rows = df.sparkSession.read.schema(schema).parquet(path)
+    part = F.shiftrightunsigned(F.col(name), 33)
+    sizes = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_start"))  # one row per partition
+    numbered = rows.join(F.broadcast(starts), part == F.col("_part"))
+    place = F.col("_start") + F.col(name).bitwiseAND(F.lit((1 << 33) - 1))
+    return numbered.select(*df.columns, place.alias(name))
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -101,6 +101,20 @@ def test_rebalance_sizes_differ_by_at_most_one(spark, n):
     assert sorted(r.id for r in out.select("id").collect()) == list(range(1000))
 
 
+def test_rebalance_keeps_every_row_of_a_shuffled_join(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = spark.range(3000).withColumn("g", F.col("id") % 7)
+        joined = left.join(spark.range(7).withColumnRenamed("id", "g"), "g", "left_semi")
+        out = jobs.rebalance(joined, 11)
+        assert sorted(r.id for r in out.collect()) == list(range(3000))
+        sizes = out.rdd.glom().map(len).collect()
+        assert len(sizes) == 11 and max(sizes) - min(sizes) <= 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_kth_smallest_exact(spark):
     rng = np.random.default_rng(0)
     values = rng.integers(0, 50, size=5001).tolist()
