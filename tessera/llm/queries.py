@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import articles, decontamination, language_model, licenses, mixing, quality, simhash, toxicity, url_rules
+from tessera.llm import articles, decontamination, language_model, licenses, mixing, quality, resampling, simhash, toxicity, url_rules
 from tessera.llm.shared import read
 
 # Host, path and verdict of the address rules.
@@ -81,3 +81,9 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return articles.extract_articles(read(spark, root, "pages"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and which quarter is drawn."""
+    scored = resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"), "item_id")
+    return scored.select("doc_id", "n_features", "weight", "score", "rank")

@@ -19,14 +19,14 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back.
 
     The table survives lost executors, and Spark plans later joins with its
-    real size: a small table is broadcast, a large one is shuffled.
+    real size: a small table is broadcast, a large one is shuffled.  `options` go to the writer.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
