@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import articles, decontamination, language_model, licenses, mixing, quality, resampling, simhash, toxicity, url_rules
+from tessera.llm import (
+    articles, decontamination, language_model, licenses, mixing, quality, resampling, simhash, toxicity,
+    url_rules, whitening,
+)
 from tessera.llm.shared import read
 
 # Host, path and verdict of the address rules.
@@ -87,3 +90,8 @@ def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much each document resembles the benchmark texts, and which quarter is drawn."""
     scored = resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"), "item_id")
     return scored.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first eight whitened components of every embedding; deviations beyond 64 bits are null."""
+    return whitening.whiten(read(spark, root, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
