@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    articles, decontamination, language_model, licenses, mixing, quality, resampling, simhash, toxicity,
+    articles, decontamination, language_model, licenses, lines, mixing, quality, resampling, simhash, toxicity,
     url_rules, whitening,
 )
 from tessera.llm.shared import read
+from tessera.session import work_dir
 
 # Host, path and verdict of the address rules.
 URL_RULES = [
@@ -95,3 +96,9 @@ def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The first eight whitened components of every embedding; deviations beyond 64 bits are null."""
     return whitening.whiten(read(spark, root, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the lines that an earlier one holds."""
+    cleaned = lines.drop_repeated_lines(read(spark, root, "documents"), work_dir(spark, "line-index"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
