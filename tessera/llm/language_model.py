@@ -26,8 +26,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import stage, text_bytes
-from tessera.session import ship_package
+from tessera.llm.shared import text_bytes
+from tessera.session import ship_package, stage
 
 ORDER = 4
 # Grams whose costs every worker holds.

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tessera.llm.cuckoo import BUCKET_BITS, BUCKETS, CAPACITY, MIX, CuckooFilter
-from tessera.llm.shared import stage, text_bytes
-from tessera.session import path_exists, ship_package
+from tessera.llm.shared import text_bytes
+from tessera.session import path_exists, ship_package, stage
 
 # Shorter lines (in characters, once trimmed) repeat by chance and always stay.
 MIN_CHARS = 10

@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import free_name, run_hashes, stage, word_hashes
+from tessera.llm.shared import free_name, run_hashes, word_hashes
+from tessera.session import stage
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20

@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import WORD_BYTES, stage, text_bytes
-from tessera.session import number_rows, ship_package
+from tessera.llm.shared import WORD_BYTES, text_bytes
+from tessera.session import number_rows, ship_package, stage
 
 BUCKETS = 10_000
 # Bytes of a plane: one bit per bucket, filled up to whole 64-bit words.

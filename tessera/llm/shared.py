@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import work_dir
 
 # For bytes.translate: A-Z become a-z, and ASCII other than letters and digits becomes a space.
 WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
@@ -19,17 +18,6 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
-def stage(df: DataFrame, name: str, **options: str) -> DataFrame:
-    """Write an intermediate table to the shared folder and read it back.
-
-    The table survives lost executors, and Spark plans later joins with its
-    real size: a small table is broadcast, a large one is shuffled.  `options` go to the writer.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_bytes(texts: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of every text, nulls as empty texts, a few at a time."""
     for start in range(0, len(texts), 256):

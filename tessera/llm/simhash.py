@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
-from tessera.llm.shared import stage, text_bytes
-from tessera.session import ship_package
+from tessera.operators.graph import connected_components
+from tessera.llm.shared import text_bytes
+from tessera.session import ship_package, stage
 
 BITS = 64
 SEED = 42

@@ -25,8 +25,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import WORD_BYTES, stage, text_bytes
-from tessera.session import ship_package
+from tessera.llm.shared import WORD_BYTES, text_bytes
+from tessera.session import ship_package, stage
 
 # Lengths, in characters, of the word beginnings that can be markers.
 STEMS = (4, 5, 6, 7)

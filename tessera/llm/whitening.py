@@ -9,6 +9,7 @@ multiplication projects all rows on the scaled eigenvectors.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix
@@ -17,8 +18,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import stage
-from tessera.session import number_rows
+from tessera.session import number_rows, stage
 
 # An entry c becomes the whole number floor(STEPS * c) + SHIFT.
 STEPS = 1024
@@ -59,7 +59,8 @@ def column_sums(rows: DataFrame) -> list[int]:
 def block_matrix(centred: DataFrame) -> BlockMatrix:
     """Rows (row, vector) as a distributed matrix of dense blocks."""
     old = MLUtils.convertVectorColumnsFromML(centred.select("row", array_to_vector("vector").alias("vector")), "vector")
-    return IndexedRowMatrix(old).toBlockMatrix(ROWS_PER_BLOCK, COLUMNS_PER_BLOCK)
+    blocks = IndexedRowMatrix(old).toBlockMatrix(ROWS_PER_BLOCK, COLUMNS_PER_BLOCK)
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)  # used three times; lost blocks are made again
 
 
 def scatter(matrix: BlockMatrix) -> np.ndarray:

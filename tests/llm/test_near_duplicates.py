@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from tessera.llm import simhash
-from tessera.llm.components import connected_components
+from tessera.operators.graph import connected_components
 
 
 def slow_fingerprint(text: str, width: int) -> int:
