@@ -25,6 +25,7 @@ from tessera.operators.mosaic import (
     tile_band_counts,
     void_share_per_tile as _void_share,
 )
+from tessera.operators.landmasses import land_masses as _land_masses
 from tessera.operators.longform import pack_long_tiles, render_long
 from tessera.operators.pyramid import build_pyramid, compose_quads as _compose_quads, zoom_out
 from tessera.operators.quality import detect_byte_swapped_files as _byte_swapped
@@ -177,6 +178,11 @@ def build_tile_pyramid(spark: SparkSession, root: str) -> DataFrame:
     return build_pyramid(base, G, P)
 
 
+def land_masses(spark: SparkSession, root: str) -> DataFrame:
+    """Every connected land mass of the delivered cells, with its size and highest pixel."""
+    return _land_masses(mosaic_files(read_hgt_listing(spark, root), G), G)
+
+
 def affected_tile_keys(spark: SparkSession, root: str, since=None) -> DataFrame:
     """Tiles at every zoom touched by files delivered at or after ``since``."""
     files = read_hgt_listing(spark, root).select("path", "length", "modification_time")
