@@ -174,6 +174,12 @@ def fragments_as_patches(fragments: DataFrame) -> DataFrame:
     )
 
 
+def tiles_as_patches(raw_tiles: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Raw merged tiles as patches that cover their whole tile, to be merged with others."""
+    whole = [F.lit(0).alias("row_off"), F.lit(0).alias("col_off"), F.lit(grid.s).alias("n_rows"), F.lit(grid.s).alias("n_cols")]
+    return raw_tiles.select("z", "x", "y", *whole, "heights", "mask")
+
+
 def merge_patches(patches: DataFrame, salts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Patches -> one raw tile per (z, x, y): element-wise maximum and coverage.
 
@@ -203,6 +209,20 @@ def raw_cell_mosaic(cells: DataFrame, grid: Grid = DEFAULT_GRID, rows_per_salt:
     return merge_patches(fragments_as_patches(cut_fragments(cells, grid)), tile_salts(cells, grid, rows_per_salt), grid)
 
 
+def mosaic_of_tiles(cells: DataFrame, tiles: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Staged cells -> raw merged tiles for the given base tiles (z, x, y) only.
+
+    Which cells overlap them follows from names, so the rasters of all others are never read.
+    Tiles without a cell are absent.  The broadcasts are bounded by the grid.
+    """
+    tiles = F.broadcast(tiles.select("z", "x", "y").distinct())
+    keys = cells.select("lat", "lng").distinct()
+    needed = cover_tiles(keys, grid).join(tiles, ["z", "x", "y"], "left_semi").select("lat", "lng").distinct()
+    subset = cells.join(F.broadcast(needed), ["lat", "lng"], "left_semi")
+    patches = fragments_as_patches(cut_fragments(subset, grid)).join(tiles, ["z", "x", "y"], "left_semi")
+    return merge_patches(patches, tile_salts(subset, grid), grid)
+
+
 def raw_file_mosaic(files: DataFrame, grid: Grid = DEFAULT_GRID, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Raw height files -> raw merged base tiles, decoding and cutting in one pass."""
     salts = tile_salts(staged_index(files), grid, rows_per_salt)

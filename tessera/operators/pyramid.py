@@ -8,7 +8,7 @@ of the shuffle, so only a quarter of the pixels cross it, and the parent is a
 plain placement of four quarter images.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -129,3 +129,24 @@ def build_pyramid(
         current = materialize(zoom_out(current, grid, palette))
         levels.append(current)
     return reduce(DataFrame.unionByName, levels)
+
+
+def refresh_pyramid(
+    changed: DataFrame, siblings: Callable[[DataFrame, int], DataFrame], grid: Grid = DEFAULT_GRID, palette: Palette = DEFAULT_PALETTE
+) -> DataFrame:
+    """Changed base tiles (z, x, y, rgb) with all their ancestors, made anew.
+
+    A null ``rgb`` marks a tile that is gone; a parent without any child is gone as well.
+    ``siblings(tiles, zoom)`` gives the readable tiles (z, x, y, rgb) that share a parent with the given
+    ones, from an earlier render.  Nothing else is read or rendered, so the work follows the change.
+    """
+    current = materialize(changed.select("z", "x", "y", "rgb"))
+    levels = [current]
+    for zoom in range(grid.zoom, 0, -1):
+        children = current.where(F.col("rgb").isNotNull()).unionByName(siblings(current, zoom))
+        parents = current.select(
+            F.lit(zoom - 1).alias("z"), parent_xy(F.col("x")).alias("x"), parent_xy(F.col("y")).alias("y")
+        ).distinct()
+        current = materialize(parents.join(zoom_out(children, grid, palette), ["z", "x", "y"], "left"))
+        levels.append(current)
+    return reduce(DataFrame.unionByName, levels)

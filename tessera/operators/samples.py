@@ -76,12 +76,9 @@ def quarantine_reason(grid: Grid = DEFAULT_GRID) -> Column:
     return F.when(~in_cell(grid), F.lit("position")).when(F.col("h").isNull(), F.lit("no_height"))
 
 
-def split_clean(samples: DataFrame, grid: Grid = DEFAULT_GRID) -> tuple[DataFrame, DataFrame]:
-    """(clean readings, quarantined readings with ``reason``), each reading once."""
-    tagged = readings(samples).withColumn("reason", quarantine_reason(grid))
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    quarantined = tagged.where(F.col("reason").isNotNull())
-    return clean, quarantined
+def with_reason(samples: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Each reading once, with the ``reason`` to quarantine it; null for clean readings."""
+    return readings(samples).withColumn("reason", quarantine_reason(grid))
 
 
 def latest_height_per_position(samples: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:

@@ -19,12 +19,14 @@ from tessera.operators.deliveries import duplicate_cell_deliveries as _duplicate
 from tessera.operators.mosaic import (
     fragments_as_patches,
     merge_patches,
-    tile_salts,
     mosaic_files,
     raw_file_mosaic,
     tile_band_counts,
+    tile_salts,
+    tiles_as_patches,
     void_share_per_tile as _void_share,
 )
+from tessera.operators.height_files import merged_height_files
 from tessera.operators.landmasses import land_masses as _land_masses
 from tessera.operators.longform import pack_long_tiles, render_long
 from tessera.operators.pyramid import build_pyramid, compose_quads as _compose_quads, zoom_out
@@ -32,8 +34,9 @@ from tessera.operators.quality import detect_byte_swapped_files as _byte_swapped
 from tessera.operators.quality import feed_vs_cell_difference as _feed_vs_cell
 from tessera.operators.render import pack_pixels, present_cell_tiles, render_tiles
 from tessera.plans import jobs
-from tessera.session import work_dir
+from tessera.session import stage, work_dir
 from tessera.sources import hgt
+from tessera.sources.files import write_files
 from tessera.sources.staging import StagingTable
 from tessera.sources.tables import read_hgt_listing, read_height_samples, read_tile_store
 from tessera.sources.tile_store import decode_tiles, encode_tiles, export_tiles as _export, readable_tiles
@@ -201,11 +204,10 @@ def dedupe_height_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_invalid_samples(spark: SparkSession, root: str) -> DataFrame:
     """Write clean readings and the quarantine; return the quarantine (sample_id, reason)."""
-    clean, quarantined = sample_ops.split_clean(read_height_samples(spark, root), G)
     out = work_dir(spark, "samples")
-    clean.write.parquet(f"{out}/clean")
-    quarantined.write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select("sample_id", "reason")
+    sample_ops.with_reason(read_height_samples(spark, root), G).write.partitionBy("reason").parquet(out)
+    written = spark.read.schema("sample_id bigint, reason string").parquet(out)
+    return written.where("reason is not null")
 
 
 def latest_height_per_position(spark: SparkSession, root: str) -> DataFrame:
@@ -319,22 +321,20 @@ def feed_vs_cell_difference(spark: SparkSession, root: str) -> DataFrame:
 def render_combined_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Base tiles from delivered cells and feed readings together, highest value winning."""
     cell_patches = fragments_as_patches(cell_ops.cut_files(read_hgt_listing(spark, root), G))
-    sample_patches = sample_raw_tiles(read_height_samples(spark, root)).select(
-        "z",
-        "x",
-        "y",
-        F.lit(0).alias("row_off"),
-        F.lit(0).alias("col_off"),
-        F.lit(G.s).alias("n_rows"),
-        F.lit(G.s).alias("n_cols"),
-        "heights",
-        "mask",
-    )
+    sample_patches = tiles_as_patches(sample_raw_tiles(read_height_samples(spark, root)), G)
     salts = tile_salts(hgt.staged_index(read_hgt_listing(spark, root)), G)
     merged = merge_patches(cell_patches.unionByName(sample_patches), salts, G)
     return render_tiles(merged, G, P)
 
 
+def export_height_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write one merged height file per cell under target and return the files with their contents."""
+    target = target or work_dir(spark, "height-files")
+    files = stage(merged_height_files(read_hgt_listing(spark, root), read_height_samples(spark, root), G), "merged-cells")
+    stage(write_files(files.select(F.col("name").alias("rel_path"), "content"), target), "written-files")
+    return files
+
+
 # ---- tile store -----------------------------------------------------------------------------
 
 

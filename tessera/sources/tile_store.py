@@ -10,24 +10,23 @@ partitions that hold them:
 byte; ``replace`` makes a new render the whole store.  Both add a version of
 the touched partitions (see :mod:`tessera.sources.versioned`), so a stopped
 write is never visible and upserting the same tiles again gives the same
-store.
+store.  ``remove`` takes tiles out of the store in the same way.
 """
 
 from collections.abc import Iterator
-import re
-import uuid
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.arrow import arrow_schema, map_in_arrow
-from tessera.functions.placement import tile_key
+from tessera.functions.placement import parent_xy, tile_key
 from tessera.functions.png import decode_rgb, encode_rgb
 from tessera.grid import DEFAULT_GRID, Grid
-from tessera.session import spread
+from tessera.session import path_exists, spread, stage
+from tessera.sources.files import write_files
+from tessera.sources.tables import qualified
 from tessera.sources.versioned import VersionedTable
 
 STORE_SCHEMA = T.StructType(
@@ -119,8 +118,8 @@ STORE_LAYOUT_SCHEMA = T.StructType(STORE_SCHEMA.fields + [T.StructField("xb", T.
 class TileStore:
     """A tile store folder: an append-only table partitioned by zoom and column band.
 
-    Nothing is ever deleted: a replacement or an upsert adds a version, and
-    readers see each partition's newest committed version.
+    No file is ever deleted: every change adds a version, and readers see each
+    partition's newest committed version.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -150,53 +149,93 @@ class TileStore:
         new = self._layout(tiles.select("key", "z", "x", "y", "png").withColumn("stored_at", F.current_timestamp()))
         self.table.upsert(new, ["key"], ["x", "y"])
 
+    def remove(self, tiles: DataFrame) -> None:
+        """Delete the rows of these (key, z, x, y); keys that are not stored change nothing."""
+        band = F.floor(F.col("x") / F.lit(COLUMN_BAND)).cast("int")
+        self.table.delete(tiles.select("key", "z", band.alias("xb")), ["key"], ["x", "y"])
 
-def _export_batches(root: str):
-    schema = pa.schema(
-        [pa.field("rel_path", pa.string(), False), pa.field("key", pa.string(), False), pa.field("n_bytes", pa.int64(), False)]
-    )
+    def siblings(self, tiles: DataFrame, zoom: int) -> DataFrame:
+        """Stored tiles of one zoom that share a parent with a given (x, y) but are none of them.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = fs.FileSystem.from_uri(root)
-        base = base.rstrip("/")
-        drafts = f"{base}.drafts"  # beside the served tree, so a killed task leaves nothing in it
-        storage.create_dir(drafts)
-        for batch in batches:
-            rel, keys, sizes = [], [], []
-            for key, z, x, y, png in zip(*(batch.column(n).to_pylist() for n in ("key", "z", "x", "y", "png"))):
-                rel_path = f"{z}/{x}/{y}.png"
-                storage.create_dir(f"{base}/{z}/{x}")
-                draft = f"{drafts}/{uuid.uuid4().hex}"
-                with storage.open_output_stream(draft) as out:
-                    out.write(png)
-                storage.move(draft, f"{base}/{rel_path}")
-                rel.append(rel_path)
-                keys.append(key)
-                sizes.append(len(png))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rel, pa.string()), pa.array(keys, pa.string()), pa.array(sizes, pa.int64())], schema=schema
-            )
+        Only the column bands that hold given tiles are read; siblings never leave their band.
+        """
+        bands = [r[0] for r in tiles.select(F.floor(F.col("x") / COLUMN_BAND)).distinct().collect()]  # a handful
+        parents = tiles.select(parent_xy(F.col("x")).alias("px"), parent_xy(F.col("y")).alias("py")).distinct()
+        near = self.table.read().where((F.col("z") == zoom) & F.col("xb").isin(bands))
+        same = (parent_xy(F.col("x")) == F.col("px")) & (parent_xy(F.col("y")) == F.col("py"))
+        given = F.broadcast(tiles.select("x", "y"))  # bounded by the grid, as the parents are
+        return near.join(F.broadcast(parents), same, "left_semi").join(given, ["x", "y"], "left_anti").select(*STORE_SCHEMA.fieldNames())
 
-    return run
+
+def _as_files(store: DataFrame) -> DataFrame:
+    """Stored pictures as (rel_path, key, content), without null ones."""
+    rel_path = F.concat(F.concat_ws("/", "z", "x", "y"), F.lit(".png"))
+    return store.where(F.col("png").isNotNull()).select(rel_path.alias("rel_path"), "key", F.col("png").alias("content"))
+
+
+def export_tiles(store: DataFrame, root: str) -> DataFrame:
+    """Write every non-null png to ``root/z/x/y.png``; see :func:`tessera.sources.files.write_files`.
+
+    The result lists the files written: rel_path, key and n_bytes.
+    """
+    return write_files(_as_files(store), root)
 
 
-EXPORT_SCHEMA = T.StructType(
+MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("rel_path", T.StringType(), False),
-        T.StructField("key", T.StringType(), False),
-        T.StructField("n_bytes", T.LongType(), False),
+        T.StructField("digest", T.StringType(), True),
+        T.StructField("zoom", T.IntegerType(), True),
     ]
 )
 
 
-def export_tiles(store: DataFrame, root: str) -> DataFrame:
-    """Write every non-null png to ``root/z/x/y.png`` from the executors.
+def _digests(files: DataFrame, grid: Grid) -> DataFrame:
+    """(rel_path, content) -> rel_path, the digest of the decoded picture (null if unreadable) and zoom."""
+    rows = decode_tiles(files.select("rel_path", F.col("content").alias("png")), grid, ("rel_path",))
+    return rows.select("rel_path", F.sha2("rgb", 256).alias("digest"), _zoom_of("rel_path").alias("zoom"), "rgb")
 
-    ``root`` is a folder every executor can write: a shared mount, or the address of
-    a storage that Arrow knows (hdfs, s3, gs, abfs); others raise an error.  Each
-    file is written under a unique name in ``<root>.drafts`` and moved into place, so a
-    retried task rewrites the same bytes.  The result lists the files written;
-    cache or save it, since each evaluation writes the files again.
+
+def _zoom_of(rel_path: str) -> Column:
+    """The zoom in a path like z/x/y.png; null for other files of the tree."""
+    return F.expr(f"try_cast(split_part({rel_path}, '/', 1) as int)")
+
+
+def publish_tiles(spark: SparkSession, store: DataFrame, root: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Bring a tree of tile files up to date, writing only pictures that changed.
+
+    ``<root>.manifest`` remembers a digest of each published picture; pictures are compared by their
+    pixels, never by the bytes of the PNG.  Without a manifest the files of the tree
+    are read once.  Returns one row per file: rel_path, action and rgb, its pixels (null if
+    unreadable).  Actions: added, replaced, kept (not written) and stale, for files without a stored
+    tile.  Stale files are reported once, not deleted: remove them when nothing links to them.
+    A stopped run is finished by the next one; publishing again writes nothing.
     """
-    rows = store.where(F.col("png").isNotNull()).select("key", "z", "x", "y", "png")
-    return map_in_arrow(rows, _export_batches(re.sub("^file:/*", "/", root)), EXPORT_SCHEMA)
+    manifest = VersionedTable(spark, f"{root}.manifest", MANIFEST_SCHEMA, ["zoom"])
+    if path_exists(spark, manifest.log_path):
+        before = manifest.read()
+    elif path_exists(spark, root):
+        below = len(qualified(spark, root).rstrip("/")) + 2
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.png").load(root)
+        before = _digests(files.select(F.expr(f"substring(path, {below})").alias("rel_path"), "content"), grid)
+    else:
+        before = spark.createDataFrame([], MANIFEST_SCHEMA)
+    files = _as_files(store)
+    pictures = stage(_digests(files, grid), "pictures")
+    old = stage(before.select(F.col("rel_path").alias("old_path"), F.col("digest").alias("old_digest")), "published")
+    action = (
+        F.when(F.col("old_path").isNull(), "added")
+        .when(F.col("rel_path").isNull(), "stale")
+        .when(F.col("digest").eqNullSafe(F.col("old_digest")), "kept")
+        .otherwise("replaced")
+    )
+    both = pictures.join(old, F.col("rel_path") == F.col("old_path"), "full").withColumn("action", action)
+    plan = stage(both.select(F.coalesce("rel_path", "old_path").alias("rel_path"), "action", "digest", "zoom", "rgb"), "publishing")
+    changed = plan.where(F.col("action").isin("added", "replaced")).select("rel_path")
+    stage(write_files(files.join(changed, "rel_path", "left_semi").select("rel_path", "content"), root), "published-files")
+    if not path_exists(spark, manifest.log_path):
+        manifest.replace(plan.where("action <> 'stale'"))
+    elif not changed.isEmpty():
+        manifest.upsert(plan.join(changed, "rel_path", "left_semi"), ["rel_path"])
+    manifest.delete(plan.where("action = 'stale'").withColumn("zoom", _zoom_of("rel_path")), ["rel_path"])
+    return plan.select("rel_path", "action", "rgb")

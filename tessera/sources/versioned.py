@@ -6,7 +6,8 @@ A table lives under ``root``:
     log/version=<v>/part-*.parquet                         the partitions version v holds
 
 A write never deletes or rewrites a file.  It adds a new version holding
-complete partitions, then a log entry naming them.  A reader takes, for every
+complete partitions, then a log entry naming them; a partition whose rows were all
+deleted is named as well.  A reader takes, for every
 partition, the newest logged version.  A version whose log entry is missing
 (a write that stopped) is never read, and a replacement of the whole table
 hides every older version at once.
@@ -88,7 +89,8 @@ class VersionedTable:
 
     # ---- writing ----------------------------------------------------------------------------
 
-    def _write(self, rows: DataFrame, replace_all: bool, sort_cols: list[str] | None = None) -> str:
+    def _write(self, rows: DataFrame, replace_all: bool, sort_cols: list[str] | None = None, emptied: tuple = ()) -> str:
+        """Add a version with these rows; partitions in ``emptied`` belong to it even if they hold none."""
         version = new_version()
         ordered = rows.select(*self.schema.fieldNames()).withColumn("version", F.lit(version))
         order = [*self.partition_cols, *(sort_cols or [])]
@@ -106,7 +108,7 @@ class VersionedTable:
             written = self.spark.read.schema(part_schema).option("basePath", folder).parquet(folder).distinct().collect()
         else:
             written = []
-        entries = [(replace_all, *[r[c] for c in self.partition_cols], version) for r in written]
+        entries = [(replace_all, *part, version) for part in {tuple(r) for r in (*written, *emptied)}]
         if replace_all:
             entries.append((True, *[None] * len(self.partition_cols), version))
         if entries:
@@ -135,3 +137,19 @@ class VersionedTable:
         old = self.read().join(F.broadcast(touched), self.partition_cols, "left_semi")
         kept = old.join(updates.select(*keys).distinct(), keys, "left_anti")
         return self._write(kept.unionByName(updates), False, sort_cols)
+
+    def delete(self, gone: DataFrame, keys: list[str], sort_cols: list[str] | None = None) -> str | None:
+        """Remove the rows of these ``keys``; ``gone`` also names the partition each key lies in.
+
+        Partitions that hold such rows get a new version without them, even if nothing is
+        left.  If no key is in the table, nothing is written.
+        """
+        gone = materialize(gone.select(*{*keys, *self.partition_cols}).distinct())
+        touched = F.broadcast(gone.select(*self.partition_cols).distinct())
+        old = self.read().join(touched, self.partition_cols, "left_semi")
+        hit = old.join(gone.select(*keys), keys, "left_semi").select(*self.partition_cols).distinct().collect()
+        if not hit:
+            return None
+        hits = self.spark.createDataFrame(hit, T.StructType(self._part_fields()))
+        kept = old.join(F.broadcast(hits), self.partition_cols, "left_semi").join(gone.select(*keys), keys, "left_anti")
+        return self._write(kept, False, sort_cols, tuple(hit))
