@@ -199,6 +199,26 @@ def test_text_beside_article_elements_is_kept(spark):
     assert site(spark, page, 1)[0].endswith("Main text 0.\n\nSee 0")  # one page does not show what is template
 
 
+@pytest.mark.parametrize("n", [2, 5, 60])
+@pytest.mark.parametrize("tag", ["article", "div class='recipe'", "div"])
+def test_headings_that_all_articles_repeat_stay(spark, tag, n):
+    page = (
+        f"<body><div>Our fine site</div><{tag}><h1>Soup {{i}}</h1><div><h2>Ingredients</h2></div><section><p>" + "Water {i}. " * 9
+        + "</p></section><div><h2>Method</h2></div><section><p>" + "Boil {i}. " * 9
+        + f"</p></section><div>Always wash your hands.</div></{tag.split()[0]}><div class='foot'>Ring us</div></body>"
+    )
+    want = "Soup {i}|Ingredients|" + " ".join(["Water {i}."] * 9) + "|Method|" + " ".join(["Boil {i}."] * 9) + "|Always wash your hands."
+    assert site(spark, page, n) == [want.format(i=i).replace("|", "\n\n") for i in range(n)]
+
+
+def test_small_parts_of_articles():
+    page = (
+        "<article><header><h1>Sums</h1></header><p>As <math><mi>a</mi><mo>+</mo><mn>1</mn></math> shows"
+        "<span class='advert'>Buy <span>now</span></span>, <a class='share'>so</a> <i class='ad'>far</p><p>on</p><footer>F</footer></article>"
+    )
+    assert articles.extract(page, None) == "Sums\n\nAs a+1 shows, so\n\non"
+
+
 @pytest.mark.parametrize("outer", ["div class='content has-sidebar'", "div class='page no-header'", "form id='form'", "div class='widget'"])
 def test_containers_of_the_article_are_no_asides(outer):
     inner = "<div class='site-header'>Home</div><article class='post comments-open'><p>Story of the day</p></article>"
