@@ -80,6 +80,11 @@ def score_documents(docs: DataFrame, model: SeverityModel) -> DataFrame:
     )
 
 
+def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """The rows of `docs` that are not toxic, with exactly the columns they have."""
+    return docs.where(model.reached(marker_score(docs, model))[0] <= 0.5)
+
+
 def marker_score(docs: DataFrame, model: SeverityModel) -> Column:
     """The summed weights of the distinct markers in each text and of its length."""
     ship_package(docs.sparkSession)

@@ -93,13 +93,14 @@ def test_leaks_equal_brute_force(spark):
     docs.append((len(docs), items[6][1]))
     docs += [docs[3], (None, docs[3][1])]
 
-    def runs(text):
+    def runs(text, width):
         words = re.findall(r"\w+", (text or "").lower())
-        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+        return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
 
-    expected = {
-        (d, i) for d, t in docs for i, x in items if runs(x) and len(runs(x) & runs(t)) >= 0.8 * len(runs(x))
-    }
+    expected = set()
+    for i, x in items:
+        width = min(5, len((x or "").split()))
+        expected |= {(d, i) for d, t in docs if width and len(runs(x, width) & runs(t, width)) >= 0.8 * len(runs(x, width))}
     frame = spark.createDataFrame(docs, "doc_id int, text string")
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     found = decontamination.leaks(frame, benchmark).collect()
@@ -108,6 +109,26 @@ def test_leaks_equal_brute_force(spark):
     assert sorted(str(r.doc_id) for r in kept) == sorted(str(d) for d, _ in docs if d not in {e[0] for e in expected})
 
 
+def test_short_items_are_found_in_long_texts(spark):
+    items = [(1, "What is gravity?"), (2, "gravity"), (3, "two words"), (4, "what is a")]
+    texts = ["word " * 400 + "and so, what is\ngravity to you? " + "word " * 400, "What gravity is", "two, words", "two more words", "two"]
+    found = decontamination.leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    )
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (0, 2), (1, 2), (2, 3)]
+
+
+def test_a_stock_phrase_makes_no_pairs(spark):
+    rng = random.Random(7)
+    phrase = "choose the best answer from the list below"
+    own = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(20)) for _ in range(600)]
+    items = spark.createDataFrame([(i, f"{phrase} {t}") for i, t in enumerate(own)], "item_id int, text string")
+    docs = spark.createDataFrame([(i, f"{t if i < 5 else ''} {phrase} {t[::-1]}") for i, t in enumerate(own)], "doc_id int, text string")
+    sketched = decontamination._items(items).select("item", decontamination.F.explode(decontamination.F.slice("shingles", 1, decontamination.SKETCH)).alias("h"))
+    assert sketched.groupBy("h").count().agg({"count": "max"}).first()[0] <= decontamination.COMMON_ITEMS
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, items).collect()} <= {(i, i) for i in range(5)}
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)]])
 def test_empty_tables_and_null_rows(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
