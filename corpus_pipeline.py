@@ -16,7 +16,7 @@ from tessera.session import stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents whose severity is more likely a toxic grade than clean."""
     model = toxicity.fit_severity(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
-    return toxicity.score_documents(docs, model).where("not toxic").select(*docs.columns)
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
