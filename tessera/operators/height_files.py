@@ -1,4 +1,4 @@
-"""Height files written back: one merged raster per cell, in the layout that staging reads.
+"""Height files and feed readings merged, and written back in the layout that staging reads.
 
 A cell is a tile of a grid whose tiles are as large as cells, so the mosaic's merging does the
 work: the largest value over all copies and readings wins at every position.
@@ -45,6 +45,20 @@ def _content_batches(grid: Grid):
     return run
 
 
+def combined_mosaic(
+    files: DataFrame, samples: DataFrame, grid: Grid = DEFAULT_GRID, tiles: DataFrame | None = None
+) -> DataFrame:
+    """Raw merged tiles of height files and feed readings together, the highest value winning.
+
+    Void readings are values like others: a pixel is void only if nothing else is known there.
+    ``tiles`` (z, x, y) adds tiles that must exist even without a value.
+    """
+    placed = with_sample_placement(samples.where(is_valid(grid)).select(*POSITION, "h"), grid)
+    pixels = placed.groupBy(*PIXEL).agg(F.greatest(F.lit(VOID), F.least(F.lit(-VOID - 1), F.max("h"))).alias("h"))
+    patches = fragments_as_patches(cut_files(files, grid)).unionByName(tiles_as_patches(pack_pixels(pixels, tiles, grid), grid))
+    return merge_patches(patches, tile_salts(staged_index(files), grid), grid)
+
+
 def merged_height_files(files: DataFrame, samples: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """One height file per cell that has a staged copy or a valid reading: name, lat, lng, n_void, content.
 
@@ -52,11 +66,7 @@ def merged_height_files(files: DataFrame, samples: DataFrame, grid: Grid = DEFAU
     included, and the void mark where there is none.  Cells that the naming scheme cannot
     express are left out.
     """
-    cells = replace(grid, s=grid.n)
-    placed = with_sample_placement(samples.where(is_valid(grid)).select(*POSITION, "h"), cells)
-    pixels = placed.groupBy(*PIXEL).agg(F.greatest(F.lit(VOID), F.least(F.lit(-VOID - 1), F.max("h"))).alias("h"))
-    patches = fragments_as_patches(cut_files(files, cells)).unionByName(tiles_as_patches(pack_pixels(pixels, None, cells), cells))
-    merged = merge_patches(patches, tile_salts(staged_index(files), cells), cells)
+    merged = combined_mosaic(files, samples, replace(grid, s=grid.n))
     lat, lng = F.lit(grid.top) - F.col("y"), F.col("x") - 180
     name = F.format_string(
         "%s%02d%s%03d.hgt", F.when(lat < 0, "S").otherwise("N"), F.abs(lat), F.when(lng < 0, "W").otherwise("E"), F.abs(lng)

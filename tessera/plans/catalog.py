@@ -17,22 +17,19 @@ from tessera.operators import samples as sample_ops
 from tessera.operators import store as store_ops
 from tessera.operators.deliveries import duplicate_cell_deliveries as _duplicates
 from tessera.operators.mosaic import (
-    fragments_as_patches,
-    merge_patches,
     mosaic_files,
     raw_file_mosaic,
     tile_band_counts,
-    tile_salts,
-    tiles_as_patches,
     void_share_per_tile as _void_share,
 )
-from tessera.operators.height_files import merged_height_files
+from tessera.operators.height_files import combined_mosaic, merged_height_files
 from tessera.operators.landmasses import land_masses as _land_masses
 from tessera.operators.longform import pack_long_tiles, render_long
 from tessera.operators.pyramid import build_pyramid, compose_quads as _compose_quads, zoom_out
 from tessera.operators.quality import detect_byte_swapped_files as _byte_swapped
 from tessera.operators.quality import feed_vs_cell_difference as _feed_vs_cell
-from tessera.operators.render import pack_pixels, present_cell_tiles, render_tiles
+from tessera.operators.render import present_cell_tiles, render_tiles
+from tessera.operators.voids import fill_voids as _fill_voids
 from tessera.plans import jobs
 from tessera.session import stage, work_dir
 from tessera.sources import hgt
@@ -275,13 +272,6 @@ def approx_height_quantiles_per_cell(spark: SparkSession, root: str) -> DataFram
     return sample_ops.approx_height_quantiles_per_cell(read_height_samples(spark, root), G)
 
 
-def sample_raw_tiles(samples: DataFrame, grid=DEFAULT_GRID) -> DataFrame:
-    """Feed pixels packed into raw base tiles, plus all-sea tiles under present cells."""
-    pixels = sample_ops.pixel_maxima(samples, grid)
-    tiles = present_cell_tiles(sample_ops.present_cells(samples, grid), grid)
-    return pack_pixels(pixels, tiles, grid)
-
-
 def render_sample_tiles(spark: SparkSession, root: str) -> DataFrame:
     """The feed rendered into coloured base tiles.
 
@@ -320,11 +310,19 @@ def feed_vs_cell_difference(spark: SparkSession, root: str) -> DataFrame:
 
 def render_combined_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Base tiles from delivered cells and feed readings together, highest value winning."""
-    cell_patches = fragments_as_patches(cell_ops.cut_files(read_hgt_listing(spark, root), G))
-    sample_patches = tiles_as_patches(sample_raw_tiles(read_height_samples(spark, root)), G)
-    salts = tile_salts(hgt.staged_index(read_hgt_listing(spark, root)), G)
-    merged = merge_patches(cell_patches.unionByName(sample_patches), salts, G)
-    return render_tiles(merged, G, P)
+    return render_tiles(_combined_tiles(spark, root), G, P)
+
+
+def _combined_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Raw merged tiles of all files and readings, with all tiles under cells that have a reading."""
+    feed = read_height_samples(spark, root)
+    tiles = present_cell_tiles(sample_ops.present_cells(feed, G), G)
+    return combined_mosaic(read_hgt_listing(spark, root), feed, G, tiles)
+
+
+def fill_voids(spark: SparkSession, root: str) -> DataFrame:
+    """Height tiles of files and readings together, with voids filled from the terrain around them."""
+    return _fill_voids(_combined_tiles(spark, root), G)
 
 
 def export_height_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -36,6 +36,14 @@ def cells_df(spark, arrays: dict[tuple[str, int, int], np.ndarray]):
     return spark.createDataFrame(rows, hgt.CELLS_SCHEMA)
 
 
+def sample_raw_tiles(samples, grid=DEFAULT_GRID):
+    """Feed pixels packed into raw tiles, with the tiles under every cell that has a reading."""
+    from tessera.operators.render import pack_pixels, present_cell_tiles
+    from tessera.operators.samples import pixel_maxima, present_cells
+
+    return pack_pixels(pixel_maxima(samples, grid), present_cell_tiles(present_cells(samples, grid), grid), grid)
+
+
 # ---- decoding and names ----------------------------------------------------------------------
 
 
@@ -445,7 +453,6 @@ def test_fixture_b_sample_pyramid(spark, tables):
     """Sparse feed readings on the small grid, with gaps and repeated positions."""
     from tessera.operators.pyramid import build_pyramid
     from tessera.operators.store import pyramid_level_summary
-    from tessera.plans.catalog import sample_raw_tiles
 
     li = spark.read.parquet(f"{tables['sf0.01']}/lineitem.parquet")
     feed = li.select(
@@ -472,7 +479,6 @@ def test_long_form_render_equals_packed(spark, tables):
     from tessera.operators import samples as sample_ops
     from tessera.operators.longform import pack_long_tiles, render_long
     from tessera.operators.render import present_cell_tiles
-    from tessera.plans.catalog import sample_raw_tiles
     from tessera.sources.tables import read_height_samples
 
     feed = read_height_samples(spark, tables["odd"])
