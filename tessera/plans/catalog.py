@@ -15,6 +15,7 @@ from tessera.grid import DEFAULT_GRID, DEFAULT_PALETTE
 from tessera.operators import cells as cell_ops
 from tessera.operators import samples as sample_ops
 from tessera.operators import store as store_ops
+from tessera.operators.contours import contour_lines as _contour_lines
 from tessera.operators.deliveries import duplicate_cell_deliveries as _duplicates
 from tessera.operators.mosaic import (
     mosaic_files,
@@ -183,6 +184,11 @@ def land_masses(spark: SparkSession, root: str) -> DataFrame:
     return _land_masses(mosaic_files(read_hgt_listing(spark, root), G), G)
 
 
+def contour_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The borders between elevation bands of the delivered cells, as closed lines."""
+    return _contour_lines(mosaic_files(read_hgt_listing(spark, root), G), G, P)
+
+
 def affected_tile_keys(spark: SparkSession, root: str, since=None) -> DataFrame:
     """Tiles at every zoom touched by files delivered at or after ``since``."""
     files = read_hgt_listing(spark, root).select("path", "length", "modification_time")
