@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions.arrow import apply_in_arrow, map_in_arrow
 from tessera.functions.raster import VOID, unpack_mask
 from tessera.grid import DEFAULT_GRID, Grid
+from tessera.operators.margins import enlarged, tile_parts
 from tessera.session import stage
 
 REACH = 128
@@ -48,33 +49,6 @@ def _begin_batches(grid: Grid):
     return run
 
 
-def _window(step: int, s: int, reach: int) -> tuple[slice, slice]:
-    """What a neighbour `step` tiles away shows of itself, and where that lies in the enlarged tile."""
-    return {
-        -1: (slice(s - reach, s), slice(0, reach)), 0: (slice(0, s), slice(reach, reach + s)), 1: (slice(0, reach), slice(reach + s, s + 2 * reach))
-    }[step]
-
-
-def _send_batches(grid: Grid, reach: int):
-    """Each tile's pixels for every tile that asked for them."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("x", "y", "heights", "n_void", "wanted")]
-            for x, y, data, n_void, wanted in zip(*columns, strict=True):
-                heights = np.frombuffer(data, "<i2").reshape(grid.s, grid.s)
-                parts = [
-                    heights[_window(y - w["y"], grid.s, reach)[0], _window(x - w["x"], grid.s, reach)[0]].tobytes() for w in wanted
-                ]
-                ints = [[w["x"] for w in wanted], [w["y"] for w in wanted], [x - w["x"] for w in wanted], [y - w["y"] for w in wanted]]
-                yield pa.RecordBatch.from_arrays(
-                    [*[pa.array(v, pa.int32()) for v in ints], pa.array(parts, pa.binary()), pa.array([n_void] * len(parts), pa.int32())],
-                    ["x", "y", "dx", "dy", "part", "n_void"],
-                )
-
-    return run
-
-
 def fill_rounds(heights: np.ndarray, rounds: int) -> None:
     """Fill voids in place for some rounds; the outermost pixels must be uncovered."""
     flat, width = heights.reshape(-1), heights.shape[1]
@@ -93,25 +67,17 @@ def fill_rounds(heights: np.ndarray, rounds: int) -> None:
 
 
 def _fill_group(grid: Grid, reach: int):
-    """A tile and what its neighbours show -> the tile after `reach` rounds."""
+    """A tile with its margins -> the tile after `reach` rounds."""
 
     def fill(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        side = grid.s + 2 * reach
-        whole = np.full((side + 2, side + 2), UNCOVERED, np.int32)
-        n_void = 0
-        for batch in batches:
-            for dx, dy, part, voids in zip(*(batch.column(c).to_pylist() for c in ("dx", "dy", "part", "n_void")), strict=True):
-                rows, cols = _window(dy, grid.s, reach)[1], _window(dx, grid.s, reach)[1]
-                shape = rows.stop - rows.start, cols.stop - cols.start
-                whole[1:-1, 1:-1][rows, cols] = np.frombuffer(part, "<i2").reshape(shape)
-                n_void = n_void if dx or dy else voids
+        whole = np.pad(enlarged(batches, grid, reach, UNCOVERED), 1, constant_values=UNCOVERED)
         fill_rounds(whole, reach)
         own = whole[reach + 1 : reach + 1 + grid.s, reach + 1 : reach + 1 + grid.s]
         x, y = (k.as_py() for k in key)
         yield pa.RecordBatch.from_arrays(
             [pa.array([x], pa.int32()), pa.array([y], pa.int32()), pa.array([own.astype("<i2").tobytes()], pa.binary()),
-             pa.array([n_void], pa.int32()), pa.array([int((own == LEFT).sum())], pa.int32())],
-            ["x", "y", "heights", "n_void", "n_left"],
+             pa.array([int((own == LEFT).sum())], pa.int32())],
+            ["x", "y", "heights", "n_left"],
         )
 
     return fill
@@ -139,15 +105,10 @@ def fill_voids(raw_tiles: DataFrame, grid: Grid = DEFAULT_GRID, reach: int | Non
     now = stage(begun, "void-tiles")
     settled, active = [now.where("n_left = 0")], now.where("n_left > 0")
     left = active.agg(F.sum("n_left")).first()[0]
-    steps = F.array(*[F.lit(k) for k in (-1, 0, 1)])
     while left:
-        asked = active.select(F.col("x").alias("tx"), F.col("y").alias("ty")).select(
-            F.explode(F.transform(steps, lambda d: F.col("tx") + d)).alias("x"), "tx", "ty"
-        ).select("x", F.explode(F.transform(steps, lambda d: F.col("ty") + d)).alias("y"), F.struct(F.col("tx").alias("x"), F.col("ty").alias("y")).alias("w"))
-        wanted = asked.groupBy("x", "y").agg(F.collect_list("w").alias("wanted"))  # nine at most
-        known = reduce(DataFrame.unionByName, settled, active).join(wanted, ["x", "y"])
-        parts = map_in_arrow(known, _send_batches(grid, reach), "x int, y int, dx int, dy int, part binary, n_void int")
-        now = stage(apply_in_arrow(parts, ["x", "y"], _fill_group(grid, reach), _STATE), "void-tiles")
+        parts = tile_parts(reduce(DataFrame.unionByName, settled, active), active, grid, reach)
+        filled = apply_in_arrow(parts, ["x", "y"], _fill_group(grid, reach), "x int, y int, heights binary, n_left int")
+        now = stage(filled.join(active.select("x", "y", "n_void"), ["x", "y"]), "void-tiles")
         before, left = left, now.agg(F.sum("n_left")).first()[0]
         settled.append(now.where("n_left = 0"))
         active = now.where("n_left > 0")

@@ -23,12 +23,14 @@ from tessera.operators.mosaic import (
     tile_band_counts,
     void_share_per_tile as _void_share,
 )
+from tessera.operators.drainage import drainage_basins as _drainage_basins
 from tessera.operators.height_files import combined_mosaic, merged_height_files
 from tessera.operators.landmasses import land_masses as _land_masses
 from tessera.operators.longform import pack_long_tiles, render_long
 from tessera.operators.pyramid import build_pyramid, compose_quads as _compose_quads, zoom_out
 from tessera.operators.quality import detect_byte_swapped_files as _byte_swapped
 from tessera.operators.quality import feed_vs_cell_difference as _feed_vs_cell
+from tessera.operators.relief import shaded_tiles
 from tessera.operators.render import present_cell_tiles, render_tiles
 from tessera.operators.voids import fill_voids as _fill_voids
 from tessera.plans import jobs
@@ -189,6 +191,16 @@ def contour_lines(spark: SparkSession, root: str) -> DataFrame:
     return _contour_lines(mosaic_files(read_hgt_listing(spark, root), G), G, P)
 
 
+def drainage_basins(spark: SparkSession, root: str) -> DataFrame:
+    """Where the water of every land pixel of the delivered cells reaches the sea, voids filled first."""
+    return _drainage_basins(_fill_voids(raw_file_mosaic(read_hgt_listing(spark, root), G), G), G)
+
+
+def shaded_relief_pyramid(spark: SparkSession, root: str) -> DataFrame:
+    """All zoom levels of the delivered cells with shaded slopes."""
+    return build_pyramid(shaded_tiles(mosaic_files(read_hgt_listing(spark, root), G), G, P), G, P)
+
+
 def affected_tile_keys(spark: SparkSession, root: str, since=None) -> DataFrame:
     """Tiles at every zoom touched by files delivered at or after ``since``."""
     files = read_hgt_listing(spark, root).select("path", "length", "modification_time")
