@@ -8,6 +8,8 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +35,14 @@ from tessera.operators.quality import feed_vs_cell_difference as _feed_vs_cell
 from tessera.operators.relief import shaded_tiles
 from tessera.operators.render import present_cell_tiles, render_tiles
 from tessera.operators.voids import fill_voids as _fill_voids
+from tessera.operators.webmap import WEB_ZOOM, web_map_tiles
 from tessera.plans import jobs
 from tessera.session import stage, work_dir
 from tessera.sources import hgt
 from tessera.sources.files import write_files
 from tessera.sources.staging import StagingTable
 from tessera.sources.tables import read_hgt_listing, read_height_samples, read_tile_store
-from tessera.sources.tile_store import decode_tiles, encode_tiles, export_tiles as _export, readable_tiles
+from tessera.sources.tile_store import TileStore, decode_tiles, encode_tiles, export_tiles as _export, readable_tiles
 
 G = DEFAULT_GRID
 P = DEFAULT_PALETTE
@@ -201,6 +204,15 @@ def shaded_relief_pyramid(spark: SparkSession, root: str) -> DataFrame:
     return build_pyramid(shaded_tiles(mosaic_files(read_hgt_listing(spark, root), G), G, P), G, P)
 
 
+def web_map_pyramid(spark: SparkSession, root: str) -> DataFrame:
+    """Render the delivered cells for ordinary web maps, zoom 9 to 0, store the tiles and return them."""
+    web = replace(G, zoom=WEB_ZOOM)
+    base = web_map_tiles(mosaic_files(read_hgt_listing(spark, root), G), _cell_keys(spark, root), G, P)
+    pyramid = build_pyramid(base, web, P)
+    TileStore(spark, work_dir(spark, "web-store")).upsert(encode_tiles(pyramid, web))
+    return pyramid
+
+
 def affected_tile_keys(spark: SparkSession, root: str, since=None) -> DataFrame:
     """Tiles at every zoom touched by files delivered at or after ``since``."""
     files = read_hgt_listing(spark, root).select("path", "length", "modification_time")
