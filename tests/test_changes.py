@@ -162,3 +162,22 @@ def test_exported_height_files_can_be_staged_again(spark, tmp_path):
     jobs.ingest(spark, read_height_files(spark, str(tmp_path / "out")), str(tmp_path / "staging"), replace(SMALL))
     again = {(r.lat, r.lng): r.heights for r in StagingTable(spark, str(tmp_path / "staging")).cells().collect()}
     assert all(np.array_equal(np.frombuffer(again[k], "<i2").reshape(9, 9), h) for k, h in want.items())
+
+
+def test_folder_trees_are_listed_by_the_executors(spark, tmp_path):
+    from tessera.sources.files import list_files
+
+    names = ["N10E010.hgt", "été 2026/a b%20c/N10E011.hgt", "été 2026/leer/N09E010.HGT", "x/bad.hgt", "x/_hidden/N01E001.hgt", ".N02E002.hgt"]
+    for k, name in enumerate(names):
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(b"" if "leer" in name else np.full(81, k + 1, ">i2").tobytes())
+    (tmp_path / "in" / "no files").mkdir()
+    assert {(r.rel_path, r.length) for r in list_files(spark, str(tmp_path / "in")).collect()} == {(n, 0 if "leer" in n else 162) for n in names[:4]}
+    staging = str(tmp_path / "staging")
+    first = {r.rel_path: (r.lat, r.lng, r.size, bytes(r.heights)[:2]) for r in jobs.ingest_folder(spark, str(tmp_path / "in"), staging, SMALL).collect()}
+    assert first == {names[0]: (10, 10, 162, b"\1\0"), names[1]: (10, 11, 162, b"\2\0"), names[2]: (9, 10, 0, b"\0\0")}
+    (tmp_path / "in" / names[0]).unlink()  # staged files are not read again
+    (tmp_path / "in" / "x" / "S01W001.hgt").write_bytes(np.full(81, 7, ">i2").tobytes())
+    again = {r.rel_path for r in jobs.ingest_folder(spark, f"file:{tmp_path}/in/", staging, SMALL).collect()}
+    assert again == {*names[:3], "x/S01W001.hgt"}
+    assert [r.reason for r in StagingTable(spark, staging).quarantine().collect()] == ["bad_name"]
