@@ -124,15 +124,16 @@ class VersionedTable:
         """Make ``rows`` the whole content of every partition they touch."""
         return self._write(rows, False, sort_cols)
 
-    def upsert(self, updates: DataFrame, keys: list[str], sort_cols: list[str] | None = None) -> str:
+    def upsert(self, updates: DataFrame, keys: list[str], sort_cols: list[str] | None = None, computed: bool = False) -> str:
         """Replace the rows of ``keys`` present in ``updates`` as a set; keep all other rows.
 
         Only partitions that receive updates are read and written again, as a
         new version; applying the same updates twice gives the same table.
         ``updates`` is computed once, into the shared folder, then used for its
-        partitions, its keys and its rows.
+        partitions, its keys and its rows; ``computed`` says that it is there already.
         """
-        updates = materialize(updates.select(*self.schema.fieldNames()))
+        updates = updates.select(*self.schema.fieldNames())
+        updates = updates if computed else materialize(updates)
         touched = updates.select(*self.partition_cols).distinct()
         old = self.read().join(F.broadcast(touched), self.partition_cols, "left_semi")
         kept = old.join(updates.select(*keys).distinct(), keys, "left_anti")

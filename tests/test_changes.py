@@ -181,3 +181,40 @@ def test_folder_trees_are_listed_by_the_executors(spark, tmp_path):
     again = {r.rel_path for r in jobs.ingest_folder(spark, f"file:{tmp_path}/in/", staging, SMALL).collect()}
     assert again == {*names[:3], "x/S01W001.hgt"}
     assert [r.reason for r in StagingTable(spark, staging).quarantine().collect()] == ["bad_name"]
+
+
+def test_files_and_readings_render_together(spark):
+    from slow_map import colours, height_map, shrink
+    from tessera.operators.height_files import combined_mosaic
+    from tessera.operators.render import render_tiles
+
+    files, at = deliveries(), dt.datetime(2026, 2, 1)
+    rng = np.random.default_rng(12)
+    readings = [(10, 10, int(r), int(c), int(h)) for r, c, h in zip(rng.integers(0, 9, 40), rng.integers(0, 9, 40), rng.integers(-90, 9500, 40))]
+    readings += [(30, 30, 4, 4, 700), (30, 30, 4, 5, -32768)]
+    feed = [(k, *row, None, at, at) for k, row in enumerate(readings)]
+    merged = combined_mosaic(listing(spark, files), spark.createDataFrame(feed, HEIGHT_SAMPLES_SCHEMA), SMALL)
+    heights = height_map(cells(files), SMALL)
+    for lat, lng, r, c, h in readings:
+        gx, gy = (180 + lng) * 9 + c, (90 - lat) * 9 + r
+        tile = heights.setdefault((gx // 8, gy // 8), np.zeros((8, 8), int))
+        tile[gy % 8, gx % 8] = max(tile[gy % 8, gx % 8], h)
+    found = {(r.x, r.y): bytes(r.rgb) for r in render_tiles(merged, SMALL).collect()}
+    assert found == {key: shrink(colours(h), 4) for key, h in heights.items()}
+
+
+def test_repair_rebuilds_all_levels_from_readable_tiles(spark, scratch):
+    from slow_map import parent
+
+    rng = np.random.default_rng(13)
+    base = {(8, x, y): rng.integers(0, 255, 48, np.uint8).tobytes() for x, y in [(0, 0), (1, 0), (3, 2), (200, 90), (201, 91), (512, 7)]}
+    frame = encode_tiles(spark.createDataFrame([(*k, v) for k, v in base.items()], "z int, x int, y int, rgb binary"), SMALL)
+    broken = spark.createDataFrame([("8/3/3", 8, 3, 3, b"cut off"), ("5/9/9", 5, 9, 9, b"")], "key string, z int, x int, y int, png binary")
+    TileStore(spark, f"{scratch}/store").upsert(frame.unionByName(broken))
+    found = {(r.z, r.x, r.y): bytes(r.rgb) for r in jobs.repair_pyramid(spark, f"{scratch}/store", f"{scratch}/report", SMALL).collect()}
+    want, level = dict(base), set(base)
+    for zoom in range(7, -1, -1):
+        level = {(zoom, x // 2, y // 2) for _, x, y in level}
+        want |= {key: parent(want, key, 4) for key in level}
+    assert found == {key: rgb for key, rgb in want.items() if key not in base}
+    assert [r.key for r in spark.read.parquet(f"{scratch}/report").collect()] == ["8/3/3"]
