@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import free_name, run_hashes, word_hashes
+from tessera.llm.shared import run_hashes, word_hashes
 from tessera.session import stage
 
 SHINGLE_WORDS = 5

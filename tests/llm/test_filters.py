@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, quality, toxicity
 
@@ -124,7 +125,8 @@ def test_a_stock_phrase_makes_no_pairs(spark):
     own = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(20)) for _ in range(600)]
     items = spark.createDataFrame([(i, f"{phrase} {t}") for i, t in enumerate(own)], "item_id int, text string")
     docs = spark.createDataFrame([(i, f"{t if i < 5 else ''} {phrase} {t[::-1]}") for i, t in enumerate(own)], "doc_id int, text string")
-    sketched = decontamination._items(items).select("item", decontamination.F.explode(decontamination.F.slice("shingles", 1, decontamination.SKETCH)).alias("h"))
+    sketch = F.explode(F.slice("shingles", 1, decontamination.SKETCH)).alias("h")
+    sketched = decontamination._items(items).select("item", sketch)
     assert sketched.groupBy("h").count().agg({"count": "max"}).first()[0] <= decontamination.COMMON_ITEMS
     assert {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, items).collect()} <= {(i, i) for i in range(5)}
 
