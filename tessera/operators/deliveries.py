@@ -113,41 +113,16 @@ def _final(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Ite
     )
 
 
-def _final_range(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    acc = _Range()
-    for batch in batches:
-        for lo, hi in zip(batch.column("lo").to_pylist(), batch.column("hi").to_pylist()):
-            acc.add(lo, hi)
-    lat, lng = (k.as_py() for k in key)
-    yield pa.RecordBatch.from_pydict(
-        {"lat": [lat], "lng": [lng], "lo": [acc.lo.tobytes()], "hi": [acc.hi.tobytes()]}, schema=_RANGE_ARROW
-    )
-
-
-def _fold(cells: DataFrame, final, schema: T.StructType, rows_per_salt: int, key_rows: DataFrame | None) -> DataFrame:
-    keys = ["lat", "lng"]
-    salts = salts_by_key((cells if key_rows is None else key_rows).select(*keys), keys, rows_per_salt)
-    return fold_by_key(cells.select("lat", "lng", "heights"), keys, _fold_runs, RANGE_SCHEMA, _refold_runs, final, schema, salts)
-
-
-def cell_ranges(cells: DataFrame, rows_per_salt: int = ROWS_PER_SALT, key_rows: DataFrame | None = None) -> DataFrame:
-    """Per (lat, lng): element-wise minimum (lo) and maximum (hi) over all staged copies.
+def differing_positions(cells: DataFrame, rows_per_salt: int = ROWS_PER_SALT, key_rows: DataFrame | None = None) -> DataFrame:
+    """Per (lat, lng): positions where the staged copies do not all agree.
 
     A cell delivered many times is split across salted partial folds first.
     ``key_rows`` (one (lat, lng) row per copy, from names) finds such cells
     without reading rasters; by default the cells' own lat and lng are used.
     """
-    return _fold(cells, _final_range, RANGE_SCHEMA, rows_per_salt, key_rows)
-
-
-def cell_maxima(cells: DataFrame, rows_per_salt: int = ROWS_PER_SALT, key_rows: DataFrame | None = None) -> DataFrame:
-    """Per (lat, lng): the element-wise maximum over all copies, as ``heights``."""
-    return cell_ranges(cells, rows_per_salt, key_rows).select("lat", "lng", F.col("hi").alias("heights"))
-
-
-def differing_positions(cells: DataFrame, rows_per_salt: int = ROWS_PER_SALT, key_rows: DataFrame | None = None) -> DataFrame:
-    """Per (lat, lng): positions where the staged copies do not all agree."""
-    return _fold(cells, _final, DIFF_SCHEMA, rows_per_salt, key_rows)
+    keys = ["lat", "lng"]
+    salts = salts_by_key((cells if key_rows is None else key_rows).select(*keys), keys, rows_per_salt)
+    return fold_by_key(cells.select(*keys, "heights"), keys, _fold_runs, RANGE_SCHEMA, _refold_runs, _final, DIFF_SCHEMA, salts)
 
 
 def duplicate_cell_deliveries(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:

@@ -19,7 +19,7 @@ from tessera.functions.placement import with_sample_placement
 from tessera.functions.raster import VOID, unpack_mask
 from tessera.grid import DEFAULT_GRID, Grid
 from tessera.operators.cells import cut_files
-from tessera.operators.mosaic import fragments_as_patches, merge_patches, tile_salts, tiles_as_patches
+from tessera.operators.mosaic import fragments_as_patches, merge_patches, raw_file_mosaic, tile_salts, tiles_as_patches
 from tessera.operators.render import pack_pixels
 from tessera.operators.samples import PIXEL, POSITION, is_valid
 from tessera.sources.hgt import staged_index
@@ -45,6 +45,12 @@ def _content_batches(grid: Grid):
     return run
 
 
+def cell_maxima(files: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Per staged cell (lat, lng): the element-wise maximum over all copies, as ``heights``."""
+    merged = raw_file_mosaic(files, replace(grid, s=grid.n))
+    return merged.select((F.lit(grid.top) - F.col("y")).alias("lat"), (F.col("x") - 180).alias("lng"), "heights")
+
+
 def combined_mosaic(
     files: DataFrame, samples: DataFrame, grid: Grid = DEFAULT_GRID, tiles: DataFrame | None = None
 ) -> DataFrame:

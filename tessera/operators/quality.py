@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from tessera.functions.arrow import arrow_schema, map_in_arrow
 from tessera.functions.raster import VOID, cell_array, decode_cell
 from tessera.grid import DEFAULT_GRID, Grid
-from tessera.operators.deliveries import cell_maxima
 from tessera.sources.hgt import stageable
 from tessera.functions.cellname import cell_lat, cell_lng
 
@@ -58,24 +57,17 @@ def _compare_group(grid: Grid):
     return compare
 
 
-def feed_vs_cell_difference(
-    latest: DataFrame, cells: DataFrame, grid: Grid = DEFAULT_GRID, key_rows: DataFrame | None = None
-) -> DataFrame:
+def feed_vs_cell_difference(latest: DataFrame, maxima: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Compare the current feed height at each position with the delivered cell value.
 
-    ``latest`` is one row per position (lat, lng, r, c, h); ``cells`` are staged
-    cells.  Copies of a cell are first folded into their element-wise maximum,
-    one n x n raster per cell.  Feed positions and that raster then meet in a
-    cogroup by cell: a group holds one raster and at most n*n positions, a
-    bound set by the cell size rather than by the data volume.  ``key_rows``
-    gives one (lat, lng) row per copy from names, to find cells with many
-    copies without reading rasters.
+    ``latest`` is one row per position (lat, lng, r, c, h) and ``maxima`` one raster per
+    cell (lat, lng, heights).  Both meet in a cogroup by cell: a group holds one raster and
+    at most n*n positions, a bound set by the cell size rather than by the data volume.
     """
-    maxima = cell_maxima(cells, key_rows=key_rows)
     feed = latest.select("lat", "lng", "r", "c", "h")
     from tessera.session import ship_package
 
-    ship_package(cells.sparkSession)
+    ship_package(latest.sparkSession)
     per_cell = (
         maxima.groupBy("lat", "lng")
         .cogroup(feed.groupBy("lat", "lng"))

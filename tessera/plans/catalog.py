@@ -26,7 +26,7 @@ from tessera.operators.mosaic import (
     void_share_per_tile as _void_share,
 )
 from tessera.operators.drainage import drainage_basins as _drainage_basins
-from tessera.operators.height_files import combined_mosaic, merged_height_files
+from tessera.operators.height_files import cell_maxima, combined_mosaic, merged_height_files
 from tessera.operators.landmasses import land_masses as _land_masses
 from tessera.operators.longform import pack_long_tiles, render_long
 from tessera.operators.pyramid import build_pyramid, compose_quads as _compose_quads, zoom_out
@@ -334,8 +334,7 @@ def encode_tiles_query(spark: SparkSession, root: str) -> DataFrame:
 def feed_vs_cell_difference(spark: SparkSession, root: str) -> DataFrame:
     """Current feed heights against delivered cell values, per cell."""
     latest = sample_ops.latest_height_per_position(read_height_samples(spark, root), G)
-    index = hgt.staged_index(read_hgt_listing(spark, root))
-    return _feed_vs_cell(latest, _cells(spark, root), G, key_rows=index)
+    return _feed_vs_cell(latest, cell_maxima(read_hgt_listing(spark, root), G), G)
 
 
 def render_combined_tiles(spark: SparkSession, root: str) -> DataFrame:
