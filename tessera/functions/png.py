@@ -29,38 +29,33 @@ def encode_rgb(rgb: bytes, width: int, height: int, level: int = 6) -> bytes:
     return SIGNATURE + _chunk(b"IHDR", ihdr) + _chunk(b"IDAT", zlib.compress(raw.tobytes(), level)) + _chunk(b"IEND", b"")
 
 
-def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray | None:
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.uint8)
-    for r in range(height):
-        ftype = int(raw[r, 0])
-        line = raw[r, 1:]
-        if ftype == 0:
-            cur = line.copy()
-        elif ftype == 1:
-            cur = line.copy()
-            for k in range(bpp):
-                cur[k::bpp] = np.cumsum(line[k::bpp], dtype=np.uint64).astype(np.uint8)
-        elif ftype == 2:
-            cur = line + prev
-        elif ftype in (3, 4):
-            cur = np.zeros(stride, dtype=np.uint8)
-            up = prev.astype(np.int32)
-            for i in range(stride):
-                left = int(cur[i - bpp]) if i >= bpp else 0
-                if ftype == 3:
-                    pred = (left + int(up[i])) >> 1
-                else:
-                    ul = int(up[i - bpp]) if i >= bpp else 0
-                    p = left + int(up[i]) - ul
-                    pa, pb, pc = abs(p - left), abs(p - int(up[i])), abs(p - ul)
-                    pred = left if pa <= pb and pa <= pc else (int(up[i]) if pb <= pc else ul)
-                cur[i] = (int(line[i]) + pred) & 0xFF
-        else:
-            return None
-        out[r] = cur
-        prev = cur
-    return out
+def _nearest(left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    """Of three neighbours, the one closest to left + up - corner; ties go to the first."""
+    by_left, by_up, by_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+    return np.where((by_left <= by_up) & (by_left <= by_corner), left, np.where(by_up <= by_corner, up, corner))
+
+
+def _unfilter(raw: np.ndarray, bpp: int) -> np.ndarray | None:
+    """Undo the filter of every row; `raw` has one row per line, its filter first.  None for unknown filters.
+
+    A pixel needs only those to its left and above, so all pixels of a diagonal are restored at once.
+    """
+    kinds = raw[:, :1]
+    if kinds.max() > 4:
+        return None
+    uses_nearest = kinds.max() == 4
+    height, width = len(raw), raw.shape[1] // bpp
+    image = np.zeros((height + 1, width + 1, bpp), np.int16)  # with a row and a column of zeros before the first
+    image[1:, 1:] = raw[:, 1:].reshape(height, width, bpp)
+    flat = image.reshape(-1, bpp)
+    for diagonal in range(height + width - 1):
+        top, end = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        first = (top + 1) * (width + 1) + diagonal - top + 1
+        length = (end - top - 1) * width + 1  # one row down and one pixel back is `width` further on
+        here, left, up, corner = (flat[k : k + length : width] for k in (first, first - 1, first - width - 1, first - width - 2))
+        nearest = _nearest(left, up, corner) if uses_nearest else 0
+        here[:] = here + np.choose(kinds[top:end], (0, left, up, (left + up) >> 1, nearest)) & 0xFF
+    return image[1:, 1:].astype(np.uint8)
 
 
 def decode_rgb(png: bytes | None, width: int, height: int) -> bytes | None:
@@ -106,5 +101,5 @@ def decode_rgb(png: bytes | None, width: int, height: int) -> bytes | None:
     rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
     if not rows[:, 0].any():
         return rows[:, 1:].tobytes()
-    out = _unfilter(rows, height, stride, 3)
+    out = _unfilter(rows, 3)
     return None if out is None else out.tobytes()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from fnmatch import fnmatchcase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,6 +87,7 @@ def _empty_files(spark: SparkSession, path: str, glob: str) -> list[tuple[str, i
     """Path and modification time of the empty files under a folder; only these are kept in memory."""
     root = qualified(spark, path)
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    named = spark.sparkContext._jvm.org.apache.hadoop.fs.GlobFilter(glob)  # the rule that Spark goes by for other files
     listing = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hadoop_path, True)
     found = []
     while listing.hasNext():
@@ -96,7 +95,7 @@ def _empty_files(spark: SparkSession, path: str, glob: str) -> list[tuple[str, i
         if status.getLen() == 0:
             name = status.getPath().toString()
             parts = name.removeprefix(root).strip("/").split("/")
-            if fnmatchcase(parts[-1], glob) and not any(p.startswith((".", "_")) for p in parts):
+            if named.accept(status.getPath()) and not any(p.startswith((".", "_")) for p in parts):
                 found.append((name, status.getModificationTime()))
     return found
 

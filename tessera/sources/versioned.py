@@ -12,10 +12,10 @@ partition, the newest logged version.  A version whose log entry is missing
 (a write that stopped) is never read, and a replacement of the whole table
 hides every older version at once.
 
-The set of live (partition, version) pairs is broadcast into the read as a
-semi-join on partition columns, so directories of older versions are pruned.
-It has one row per partition of the layout (tile-column bands per zoom, tile
-blocks, cells, days), a size fixed by the layout rather than by the rows.
+A semi-join with the live (partition, version) pairs picks the rows to read.  There
+are as many pairs as partitions: a fixed number for tile-column bands, tile blocks or
+cells, but a growing one for batches of a stream.  Up to MOST_BROADCAST log entries they are
+broadcast, so directories of older versions are pruned; beyond that Spark chooses the join.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ from pyspark.sql import types as T
 from tessera.session import materialize, path_exists
 
 
+MOST_BROADCAST = 500_000
+
+
 def new_version() -> str:
     """Version ids sort in time order."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -67,17 +70,18 @@ class VersionedTable:
     # ---- reading ----------------------------------------------------------------------------
 
     def live_partitions(self) -> DataFrame:
-        """(version, partition columns) of the newest logged version of every partition."""
+        """(version, partition columns) of the newest logged version of every partition, broadcast if they are few."""
         if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], T.StructType([T.StructField("version", T.StringType())] + self._part_fields()))
         log = self.spark.read.schema(self._log_schema()).parquet(self.log_path)
-        cut = log.where(F.col("replace_all")).agg(F.max("version").alias("v")).first().v
+        cut, size = log.agg(F.max(F.when(F.col("replace_all"), F.col("version"))), F.count("*")).first()
         if cut is not None:
             log = log.where(F.col("version") >= F.lit(cut))
         parts = log
         for c in self.partition_cols:
             parts = parts.where(F.col(c).isNotNull())
-        return parts.groupBy(*self.partition_cols).agg(F.max("version").alias("version"))
+        live = parts.groupBy(*self.partition_cols).agg(F.max("version").alias("version"))
+        return F.broadcast(live) if size <= MOST_BROADCAST else live
 
     def read(self) -> DataFrame:
         live = self.live_partitions()
@@ -85,7 +89,7 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         data = self.spark.read.schema(self._data_schema()).option("basePath", self.data_path).parquet(self.data_path)
         keys = ["version", *self.partition_cols]
-        return data.join(F.broadcast(live), keys, "left_semi").select(*self.schema.fieldNames())
+        return data.join(live, keys, "left_semi").select(*self.schema.fieldNames())
 
     # ---- writing ----------------------------------------------------------------------------
 

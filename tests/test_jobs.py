@@ -228,6 +228,51 @@ def test_export_leaves_only_tiles_and_refuses_unknown_storage(spark, tmp_path):
         export_tiles(store, "nowhere://host/tree").collect()
 
 
+def test_files_go_to_any_storage_and_back(monkeypatch):
+    """A whole write, a second one, a listing and a read on a storage that has no local paths."""
+    from types import SimpleNamespace
+
+    import pyarrow as pa
+    from pyarrow import fs
+
+    from tessera.sources import files
+
+    storage, base = fs.FileSystem.from_uri("mock:///bucket/tree")  # keeps its files in memory
+    found = SimpleNamespace(from_uri=lambda root: (storage, base))
+    monkeypatch.setattr(files, "fs", SimpleNamespace(FileSystem=found, FileSelector=fs.FileSelector, FileType=fs.FileType))
+    given = {"1/2/3.png": b"old", "1/2/4.png": b"", "é/5.png": b"picture"}
+    written = pa.schema([("rel_path", pa.string()), ("n_bytes", pa.int64())])
+    for content in (given, given | {"1/2/3.png": b"changed"}):
+        rows = pa.RecordBatch.from_pydict({"rel_path": list(content), "content": list(content.values())})
+        for batch in files._write_batches("any", ["rel_path"], written)(iter([rows])):
+            assert batch.to_pydict() == {"rel_path": list(content), "n_bytes": [len(c) for c in content.values()]}
+    level, listed = [""], {}
+    while level:
+        rows = pa.RecordBatch.from_pydict({"rel_path": level})
+        level = []
+        for batch in files._list_batches("any")(iter([rows])):
+            for row in batch.to_pylist():
+                if row["is_folder"]:
+                    level.append(row["rel_path"])
+                else:
+                    listed[row["rel_path"]] = row["length"]
+    assert listed == {path: len(c) for path, c in content.items()}
+    rows = pa.RecordBatch.from_pydict({"rel_path": list(listed)})
+    read = pa.schema([("rel_path", pa.string()), ("content", pa.binary())])
+    assert {r["rel_path"]: r["content"] for b in files._read_batches("any", ["rel_path"], read)(iter([rows])) for r in b.to_pylist()} == content
+    assert not storage.get_file_info(fs.FileSelector(f"{base}.drafts"))
+
+
+def test_name_patterns_hold_for_empty_files_too(spark, tmp_path):
+    from tessera.sources.tables import read_height_files
+
+    for name, content in {"N01E001.hgt": b"", "N02E002.HGT": b"12", "N03E003.txt": b"", "a/N04E004.HGT": b"", "N05E005.txt": b"1"}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    found = read_height_files(spark, str(tmp_path), "*.{hgt,HGT}")
+    assert {r.path.rpartition("/")[2] for r in found.collect()} == {"N01E001.hgt", "N02E002.HGT", "N04E004.HGT"}
+
+
 def test_level_summary_counts_images_by_state(spark):
     day = [dt.datetime(2026, 3, d) for d in range(1, 5)]
     image = encode_rgb(bytes(192), 8, 8)

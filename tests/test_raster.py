@@ -357,19 +357,22 @@ def test_zoom_out_rounds_blocks(spark):
 # ---- PNG -------------------------------------------------------------------------------------
 
 
-def _filtered_png(rgb: np.ndarray, ftype: int) -> bytes:
-    """A PNG whose rows all use one filter, built the slow, obvious way."""
+def _filtered_png(rgb: np.ndarray, filters: list[int]) -> bytes:
+    """A PNG whose rows use these filters in turn, built the slow, obvious way."""
     h, w, _ = rgb.shape
     raw = bytearray()
     prev = np.zeros(w * 3, dtype=np.int32)
     for r in range(h):
         line = rgb[r].reshape(-1).astype(np.int32)
+        ftype = filters[r % len(filters)]
         out = np.zeros_like(line)
         for i in range(line.size):
             a = line[i - 3] if i >= 3 else 0
             b = prev[i]
             c = prev[i - 3] if i >= 3 else 0
-            if ftype == 1:
+            if ftype == 0:
+                pred = 0
+            elif ftype == 1:
                 pred = a
             elif ftype == 2:
                 pred = b
@@ -391,10 +394,12 @@ def _filtered_png(rgb: np.ndarray, ftype: int) -> bytes:
 
 
 def test_png_round_trip_and_filters():
-    rgb = np.random.default_rng(1).integers(0, 256, size=(6, 5, 3)).astype(np.uint8)
-    assert png.decode_rgb(png.encode_rgb(rgb.tobytes(), 5, 6), 5, 6) == rgb.tobytes()
-    for ftype in (1, 2, 3, 4):
-        assert png.decode_rgb(_filtered_png(rgb, ftype), 5, 6) == rgb.tobytes(), ftype
+    for height, width in [(6, 5), (1, 1), (1, 9), (9, 1), (20, 31)]:
+        rgb = np.random.default_rng(1).integers(0, 256, size=(height, width, 3)).astype(np.uint8)
+        assert png.decode_rgb(png.encode_rgb(rgb.tobytes(), width, height), width, height) == rgb.tobytes()
+        for filters in ([1], [2], [3], [4], [4, 0, 3, 1, 2, 4], [2, 1, 0, 3]):
+            assert png.decode_rgb(_filtered_png(rgb, filters), width, height) == rgb.tobytes(), (height, width, filters)
+    assert png.decode_rgb(_filtered_png(rgb, [5]), width, height) is None
 
 
 def test_png_rejects_broken_images():
