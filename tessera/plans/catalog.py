@@ -458,7 +458,7 @@ def stream_sample_mosaic(spark: SparkSession, root: str) -> DataFrame:
 
     work = work_dir(spark, "mosaic-stream")
     feeds.maintain_sample_mosaic(spark, _feed_stream(spark, root), f"{work}/mosaic", f"{work}/checkpoint", G)
-    return feeds.sink(spark, f"{work}/mosaic", "pixels").read().select("z", "x", "y", "px", "py", "h", "n_readings")
+    return feeds.read_newest(spark, f"{work}/mosaic", "pixels").select("z", "x", "y", "px", "py", "h", "n_readings")
 
 
 def stream_band_counts_per_tile(spark: SparkSession, root: str) -> DataFrame:
@@ -478,7 +478,7 @@ def stream_latest_height_per_position(spark: SparkSession, root: str) -> DataFra
 
     work = work_dir(spark, "latest-stream")
     feeds.maintain_latest_heights(spark, _feed_stream(spark, root), f"{work}/latest", f"{work}/checkpoint", G)
-    return feeds.sink(spark, f"{work}/latest", "latest").read()
+    return feeds.read_newest(spark, f"{work}/latest", "latest")
 
 
 def stream_tiles_touched(spark: SparkSession, root: str) -> DataFrame:
