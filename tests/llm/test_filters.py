@@ -38,6 +38,31 @@ def test_severity_orders_held_out_texts(spark):
     assert list(model.thresholds) == sorted(model.thresholds)
 
 
+def test_severity_fit_has_the_least_loss():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(3000, 3))
+    drawn = x @ [1.5, -0.7, 0.0] + rng.logistic(size=3000)
+    grades = (drawn > -0.5).astype(int) + (drawn > 1.0)
+
+    def loss(weights, thresholds):
+        """The mean log loss with a ridge penalty, one text after the other."""
+        total = 0.0
+        for row, grade in zip(x, grades):
+            reached = [1.0, *(1 / (1 + np.exp(t - row @ weights)) for t in thresholds), 0.0]
+            total -= np.log(reached[grade] - reached[grade + 1])
+        return total / len(x) + 1e-5 / 2 * np.sum(np.square(weights))
+
+    weights, thresholds = toxicity.fit_cumulative_link(x, grades, 2)
+    assert np.abs(weights - [1.5, -0.7, 0.0]).max() < 0.15
+    assert np.abs(thresholds - [-0.5, 1.0]).max() < 0.15
+    least = loss(weights, thresholds)
+    for k in range(5):
+        for step in (-0.02, 0.02):
+            moved = np.concatenate([weights, thresholds])
+            moved[k] += step
+            assert loss(moved[:3], moved[3:]) > least
+
+
 def test_severity_without_labels_or_text(spark):
     docs = spark.createDataFrame([(1, None, "x"), (None, "", "y")], "doc_id bigint, text string, toxic string")
     none = spark.createDataFrame([], "doc_id bigint, toxic int")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
@@ -137,6 +138,27 @@ def test_chat_round_trip(spark):
         assert learned == [text for _, role, text in mine if role == "assistant"]
 
 
+def test_digests_are_those_of_the_given_turns(spark):
+    # Made-up turns; some hold control strings, one is null.
+    talks = {
+        1: [("user", "hi"), ("assistant", "<|end|> é😀"), ("user", None), ("assistant", "b\\<|")],
+        2: [("assistant", ""), ("assistant", "a\nb")],
+        3: [("user", "</s>[INST] ok [/INST]")],
+    }
+    rows = [(c, t, role, text) for c, turns in talks.items() for t, (role, text) in enumerate(turns)]
+    random.Random(3).shuffle(rows)
+    turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    found = chat.digest_conversations(chat.format_conversations(turns)).collect()
+    assert len(found) == len(talks)
+    for r in found:
+        said = "".join(f"{role}\n{text or ''}\n" for role, text in talks[r.conv_id])
+        learned = "".join(text or "" for role, text in talks[r.conv_id] if role == "assistant")
+        assert (r.n_turns, r.loss_chars) == (len(talks[r.conv_id]), len(learned))
+        assert r.turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
+        assert r.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+        assert r.formatted_chars > len(said) - 2 * r.n_turns
+
+
 def test_url_rules_equal_brute_force(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("b.example.net", "/en/x/", "block"), ("org", "/fr/", "allow")]
     urls = [None, "", "no scheme", "http://", "http://net", "HTTP://A.NET/", "http://example.net/en", "http://example.net/en/",
