@@ -12,11 +12,12 @@ from __future__ import annotations
 import html
 import pickle
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Generator, Iterator
 from functools import cache
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -65,8 +66,8 @@ SPARE_SIBLINGS = 48
 MOST = 0.8
 # First merges per host, so that no task merges all pages of a large one.
 SHARES = 32
-# Pairs of siblings up to which the best alignment is searched for; longer lists are paired by kind and count.
-MAX_PAIRS = 10_000
+# Rows of an alignment that are worked out together, at least.
+STRIP = 64
 _PRIME, _BASE = (1 << 61) - 1, 0x1F3D5B79A2C4E681
 
 _TOKEN = re.compile(
@@ -263,79 +264,105 @@ def run(task: Generator):
     return value
 
 
-def match_children(a: list[list], b: list[list], sizes: dict) -> Generator:
+class CommonTrees:
+    """Sizes of the common trees of two wrappers' nodes; nodes with equal trees of kinds below them share these."""
+
+    __slots__ = ("numbers", "shapes", "sizes")
+
+    def __init__(self) -> None:
+        self.shapes: dict[int, int] = {}  # by a node's id
+        self.numbers: dict[tuple, int] = {}  # by a node's kind and its children's shapes
+        self.sizes: dict[tuple[int, int], int] = {}  # by two shapes
+
+    def shape(self, node: list) -> int:
+        """The number of the tree of kinds that starts at a node."""
+        found, left = [], [node]
+        while left:
+            now = left.pop()
+            if id(now) not in self.shapes:
+                found.append(now)
+                left += now[4]
+        for now in reversed(found):
+            tree = (now[0], *(self.shapes[id(x)] for x in now[4]))
+            self.shapes[id(now)] = self.numbers.setdefault(tree, len(self.numbers))
+        return self.shapes[id(node)]
+
+
+def match_children(a: list[list], b: list[list], known: CommonTrees) -> Generator:
     """The best order-preserving pairs of equal kind, by the size of the common tree below them."""
     if [x[0] for x in a] == [x[0] for x in b]:
         return [(i, i) for i in range(len(a))]
-    if len(a) * len(b) > MAX_PAIRS:
-        return _match_long(a, b)
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    size = {}
-    for i, x in enumerate(a):
-        for j, y in enumerate(b):
+    if {x[0] for x in a}.isdisjoint(y[0] for y in b):
+        return []
+    left, right = [known.shape(x) for x in a], [known.shape(y) for y in b]
+    rows, columns = dict(zip(left, a, strict=True)), dict(zip(right, b, strict=True))
+    sizes = np.zeros((len(rows), len(columns)), np.int64)
+    for i, x in enumerate(rows.values()):
+        for j, y in enumerate(columns.values()):
             if x[0] == y[0]:
-                size[i, j] = yield common_size(x, y, sizes)
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + size.get((i, j), 0))
-    pairs, i, j = [], 0, 0
+                sizes[i, j] = yield common_size(x, y, known)
+    row, column = ({shape: i for i, shape in enumerate(shapes)} for shapes in (rows, columns))
+    return _best_pairs(sizes, [row[s] for s in left], np.array([column[s] for s in right]))
+
+
+def _best_pairs(sizes: np.ndarray, a: list[int], b: np.ndarray) -> list[tuple[int, int]]:
+    """The order-preserving pairs (i, j) with the largest sum of sizes[a[i], b[j]], none of them 0.
+
+    Row i of the table of best sums holds those of a[i:] with every b[j:].  Only the rows between strips are
+    kept, and a strip is worked out again when the pairs are read off, so long lists need little memory.
+    """
+
+    def strip(first: int) -> list[np.ndarray]:
+        found = [ends[first]]
+        for i in reversed(range(first, min(first + height, len(a)))):
+            best = found[-1].copy()
+            np.maximum(best[:-1], found[-1][1:] + sizes[a[i]][b], out=best[:-1])
+            found.append(np.maximum.accumulate(best[::-1])[::-1])
+        return found[::-1]
+
+    height = max(STRIP, isqrt(len(a)))
+    below, ends = np.zeros(len(b) + 1, np.int64), {}
+    for first in reversed(range(0, len(a), height)):
+        ends[first] = below
+        best = strip(first)
+        below = best[0]
+    pairs, first, i, j = [], 0, 0, 0
     while i < len(a) and j < len(b):
-        if (i, j) in size and best[i][j] == best[i + 1][j + 1] + size[i, j]:
+        if i == first + height:
+            first, best = i, strip(i)
+        now, after, size = best[i - first], best[i - first + 1], sizes[a[i], b[j]]
+        if size and now[j] == after[j + 1] + size:
             pairs.append((i, j))
             i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
+        elif now[j] == after[j]:
             i += 1
         else:
             j += 1
     return pairs
 
 
-def _match_long(a: list[list], b: list[list]) -> list[tuple[int, int]]:
-    """Pairs the n-th nodes of each kind, and keeps the longest run of pairs in order."""
-    seen: Counter[str] = Counter()
-    place = {}
-    for i, x in enumerate(a):
-        place[x[0], seen[x[0]]] = i
-        seen[x[0]] += 1
-    seen.clear()
-    ends: list[int] = []  # the lowest end of a run of each length
-    chains: list[tuple] = []
-    for j, y in enumerate(b):
-        i = place.get((y[0], seen[y[0]]))
-        seen[y[0]] += 1
-        if i is not None:
-            at = bisect_left(ends, i)
-            ends[at:at + 1] = [i]
-            chains[at:at + 1] = [(i, j, chains[at - 1] if at else None)]
-    pairs, last = [], chains[-1] if chains else None
-    while last:
-        pairs.append(last[:2])
-        last = last[2]
-    return pairs[::-1]
-
-
-def common_size(a: list, b: list, sizes: dict) -> Generator:
+def common_size(a: list, b: list, known: CommonTrees) -> Generator:
     """Simple tree matching: the number of nodes in the largest common top-down tree."""
-    key = id(a), id(b)
-    if key not in sizes:
+    key = known.shape(a), known.shape(b)
+    if key not in known.sizes:
         total = 1
-        for i, j in (yield match_children(a[4], b[4], sizes)):
-            total += yield common_size(a[4][i], b[4][j], sizes)
-        sizes[key] = total
-    return sizes[key]
+        for i, j in (yield match_children(a[4], b[4], known)):
+            total += yield common_size(a[4][i], b[4][j], known)
+        known.sizes[key] = total
+    return known.sizes[key]
 
 
 def merge(a: list, b: list) -> list:
     """Two aligned wrapper nodes as one; unmatched children stay as optional ones."""
-    return run(_merge(a, b, {}))
+    return run(_merge(a, b, CommonTrees()))
 
 
-def _merge(a: list, b: list, sizes: dict) -> Generator:
+def _merge(a: list, b: list, known: CommonTrees) -> Generator:
     merged, i, j = [], 0, 0
-    for m, n in [*(yield match_children(a[4], b[4], sizes)), (len(a[4]), len(b[4]))]:
+    for m, n in [*(yield match_children(a[4], b[4], known)), (len(a[4]), len(b[4]))]:
         merged += a[4][i:m] + b[4][j:n]
         if m < len(a[4]) and n < len(b[4]):
-            merged.append((yield _merge(a[4][m], b[4][n], sizes)))
+            merged.append((yield _merge(a[4][m], b[4][n], known)))
         i, j = m + 1, n + 1
     pages = a[1] + b[1]
     # At most twice the usual number of siblings are on half of the pages, so those always stay.
@@ -446,10 +473,10 @@ def template_blocks(wrapper: list, root: Block) -> list[Block]:
 
     A block must be on two pages and on most of those that have its parent.
     """
-    found, left, sizes = [], [(wrapper, root)], {}
+    found, left, known = [], [(wrapper, root)], CommonTrees()
     while left:
         now, block = left.pop()
-        for i, j in run(match_children(now[4], block.node[4], sizes)):
+        for i, j in run(match_children(now[4], block.node[4], known)):
             slot, group = now[4][i], block.groups[j]
             if len(now[2]) > 1 and len(slot[2]) == 1 and slot[1] >= max(2, 0.9 * now[1]):
                 found += group

@@ -233,6 +233,16 @@ def test_headings_that_all_articles_repeat_stay(spark, tag, n):
     assert site(spark, page, n) == [want.format(i=i).replace("|", "\n\n") for i in range(n)]
 
 
+@pytest.mark.parametrize("n", [10, 300])
+def test_siblings_are_aligned_as_well_in_long_lists(n):
+    def node(kind):
+        return [kind, 1, {0}, 0, []]
+
+    page = [node(kind) for _ in range(n) for kind in ("div a", "div b")]
+    pairs = articles.run(articles.match_children(page, [node("div b"), *page], articles.CommonTrees()))
+    assert pairs == [(i, i + 1) for i in range(2 * n)]
+
+
 def test_small_parts_of_articles():
     page = (
         "<article><header><h1>Sums</h1></header><p>As <math><mi>a</mi><mo>+</mo><mn>1</mn></math> shows"
