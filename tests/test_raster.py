@@ -6,10 +6,13 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions import png
+from tessera.functions.arrow import map_in_arrow
 from tessera.functions.cellname import parse_cell_name
 from tessera.functions.raster import area_weights, cell_windows, colour_lut, decode_cell, resample_rgb
 from tessera.grid import DEFAULT_GRID, DEFAULT_PALETTE, Grid
@@ -491,3 +494,14 @@ def test_long_form_render_equals_packed(spark, tables):
     tiles = present_cell_tiles(sample_ops.present_cells(feed))
     long_form = pack_long_tiles(render_long(sample_ops.sample_mosaic(feed)), tiles).collect()
     assert {(r.x, r.y): bytes(r.rgb) for r in long_form} == packed
+
+
+def test_kernels_get_few_rasters_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array([batch.nbytes] * len(batch), pa.int64())], ["id", "size"])
+
+    rows = spark.range(0, 24, 1, 1).selectExpr("id", "cast(repeat('x', 2000000) as binary) as heights")
+    found = map_in_arrow(rows, sizes, T.StructType([T.StructField("id", T.LongType()), T.StructField("size", T.LongType())])).collect()
+    assert [r.id for r in found] == list(range(24))
+    assert max(r.size for r in found) < 5_000_000
