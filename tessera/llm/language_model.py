@@ -16,7 +16,7 @@ A word-frequency baseline comes with it and is looked up in the same way.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -53,9 +53,46 @@ def byte_grams(text: bytes) -> Iterator[np.ndarray]:
         yield grams
 
 
-def word_key(word: bytes) -> int:
-    """A signed 64-bit hash that stands for a word."""
-    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
+def word_keys(words: Collection[bytes]) -> np.ndarray:
+    """Signed 64-bit hashes that stand for words."""
+    return (np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) ^ np.uint64(1 << 63)).view(np.int64)
+
+
+class Lookup:
+    """Numbers by distinct 64-bit keys, found in a step or two however many there are.
+
+    Keys are kept in the order of their hashes, with the place where each range of hashes starts.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        hashes = _spread(keys)
+        order = np.argsort(hashes)
+        bits = len(keys).bit_length() + 1  # a quarter to a half as many keys as ranges
+        self.shift = np.uint64(64 - bits)
+        self.hashes = np.append(hashes[order], np.uint64((1 << 64) - 1))  # no search goes past the last one
+        self.values = np.append(values[order], 0.0)
+        self.starts = np.searchsorted(self.hashes[:-1], np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each key, 0 without one, and whether it has one."""
+        hashes = _spread(keys)
+        at = self.starts[hashes >> self.shift]
+        found = self.hashes[at]
+        behind = np.flatnonzero(found < hashes)
+        while len(behind):
+            at[behind] += 1
+            found[behind] = self.hashes[at[behind]]
+            behind = behind[found[behind] < hashes[behind]]
+        hit = (found == hashes) & (at < len(self.hashes) - 1)
+        return np.where(hit, self.values[at], 0.0), hit
+
+
+def _spread(keys: np.ndarray) -> np.ndarray:
+    """Evenly spread 64-bit hashes, different for different keys."""
+    hashes = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    return hashes
 
 
 @dataclass
@@ -178,12 +215,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("kinds")).first()
     ends = grams.where(F.col("key").bitwiseAND(255) == 255).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     trained, kinds = size["n"] + ends, size["kinds"] + (ends > 0)
-    frequent = words.where(F.col("n") * FREQUENT_WORDS >= trained).orderBy("key").select("key", "n").toArrow()
+    frequent = words.where(F.col("n") * FREQUENT_WORDS >= trained).select("key", "n").toArrow()
     costs = stage(_gram_costs(grams), "gram-costs")
     common = _most_used(costs)
-    held = costs.where(common).orderBy("key").select("key", "cost").toArrow()
+    held = costs.where(common).select("key", "cost").toArrow()
     model = spark.sparkContext.broadcast((
-        held["key"].to_numpy().astype(np.uint64), held["cost"].to_numpy(), frequent["key"].to_numpy(), frequent["n"].to_numpy().astype(float), float(ends),
+        Lookup(held["key"].to_numpy(), held["cost"].to_numpy()),
+        Lookup(frequent["key"].to_numpy(), np.log10(frequent["n"].to_numpy() + 0.1)),
+        float(ends),
     ))
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = stage(
@@ -293,8 +332,7 @@ def _merge(keys: np.ndarray, counts: np.ndarray, new: list[np.ndarray]) -> tuple
 
 
 def _word_counts(words: Counter[bytes]) -> Iterator[pa.RecordBatch]:
-    keys = np.fromiter(map(word_key, words), np.int64, len(words))
-    yield _counted(_WORD, keys, np.fromiter(words.values(), np.int64, len(words)))
+    yield _counted(_WORD, word_keys(words), np.fromiter(words.values(), np.int64, len(words)))
 
 
 def _counted(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -304,8 +342,8 @@ def _counted(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 
 
 def _score_batches(shared, source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    grams, costs, frequent, times, ends = shared.value
-    logs, names = np.log10(times + 0.1), ["n_tokens", "n_known", "known", "score"]
+    grams, frequent, ends = shared.value
+    names = ["n_tokens", "n_known", "known", "score"]
     rare_type = pa.list_(pa.struct([("kind", pa.int32()), ("key", pa.int64()), ("n", pa.int64())]))
     for whole in source:
         for at in range(0, len(whole), 512):
@@ -314,14 +352,13 @@ def _score_batches(shared, source: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             for text in text_bytes(batch.column(2)):
                 text = text.lower()
                 words = Counter(text.split())
-                keys = np.fromiter(map(word_key, words), np.int64, len(words))
-                n = np.fromiter(words.values(), np.int64, len(words))
-                place, hit = _find(frequent, keys)
-                known = float(n[hit] @ logs[place[hit]]) + (np.log10(ends + 0.1) if ends else 0.0)
+                keys, n = word_keys(words), np.fromiter(words.values(), np.int64, len(words))
+                logs, hit = frequent.find(keys)
+                known = float(n @ logs) + (np.log10(ends + 0.1) if ends else 0.0)
                 score, unusual = 0.0, [(_WORD, keys[~hit], n[~hit])]
                 for part in byte_grams(text):
-                    at_gram, held = _find(grams, part)
-                    score += float(costs[at_gram[held]].sum())
+                    costs, held = grams.find(part)
+                    score += float(costs.sum())
                     if not held.all():
                         unusual.append((_GRAM, *np.unique(part[~held].astype(np.int64), return_counts=True)))
                 figures.append((int(n.sum()) + 1, int(n[hit].sum()) + (ends > 0), known, score))

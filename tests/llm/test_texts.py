@@ -31,6 +31,21 @@ def slow_chance(counts, context: bytes, symbol: int) -> float:
     return chance / (256 - len(ruled_out))
 
 
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_lookup_finds_each_key_within_a_few_steps(size):
+    rng = np.random.default_rng(size)
+    words = np.append(rng.integers(-(1 << 63), 1 << 63, size // 2), [0, -1][: size % 3])
+    keys = np.unique(np.append(words, np.arange(size - len(words)) << 8))  # hashes and grams that differ in few bits
+    values = rng.normal(size=len(keys))
+    table = language_model.Lookup(keys, values)
+    wanted = np.concatenate([keys, keys + 1, [0, -1, 7]])
+    held = dict(zip(keys.tolist(), values, strict=True))
+    found, hit = table.find(wanted)
+    assert hit.tolist() == [k in held for k in wanted.tolist()]
+    assert found.tolist() == [held.get(k, 0.0) for k in wanted.tolist()]
+    assert np.diff(table.starts).max() < 12
+
+
 def test_byte_model_equals_definition(monkeypatch):
     texts = [b"the cat sat on the mat", b"the dog sat", b"", b"that hat"]
     order = language_model.ORDER
