@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import png
-from tessera.functions.arrow import map_in_arrow
+from tessera.functions.arrow import BATCH_BYTES, PART_BYTES, map_in_arrow, prepare_workers
 from tessera.functions.cellname import parse_cell_name
 from tessera.functions.raster import area_weights, cell_windows, colour_lut, decode_cell, resample_rgb
 from tessera.grid import DEFAULT_GRID, DEFAULT_PALETTE, Grid
@@ -505,3 +505,19 @@ def test_kernels_get_few_rasters_at_once(spark):
     found = map_in_arrow(rows, sizes, T.StructType([T.StructField("id", T.LongType()), T.StructField("size", T.LongType())])).collect()
     assert [r.id for r in found] == list(range(24))
     assert max(r.size for r in found) < 5_000_000
+
+
+def test_workers_get_few_rasters_at_once_unless_the_session_says_otherwise(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    session = spark.newSession()
+    session.conf.unset(BATCH_BYTES)
+    prepare_workers(session)
+    rasters = session.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("raster"))
+    found = [r["size"] for r in rasters.mapInArrow(sizes, "size bigint").collect()]  # as Spark sends them
+    assert sum(found) >= 40 << 20 and max(found) <= PART_BYTES + (2 << 20)
+    session.conf.set(BATCH_BYTES, "12345678")
+    prepare_workers(session)
+    assert session.conf.get(BATCH_BYTES) == "12345678"
