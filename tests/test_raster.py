@@ -20,7 +20,7 @@ from tessera.operators.cells import cover_tiles, cut_fragments
 from tessera.operators.mosaic import mosaic_tiles, raw_cell_mosaic
 from tessera.operators.pyramid import zoom_out
 from tessera.operators.render import render_tiles
-from tessera.sources import hgt
+from tessera.sources import hgt, tile_store
 from tessera.sources.tables import HGT_FILES_SCHEMA
 
 SMALL = Grid(n=37, s=26, t=8, zoom=8)
@@ -507,6 +507,22 @@ def test_kernels_get_few_rasters_at_once(spark):
     assert max(r.size for r in found) < 5_000_000
 
 
+def test_unpacking_makes_few_rasters_at_once():
+    """Plain pictures and short files take little room until they are unpacked."""
+    grid, n = DEFAULT_GRID, 100
+    sea = png.encode_rgb(bytes(3 * grid.t * grid.t), grid.t, grid.t)
+    schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("png_state", T.StringType()), T.StructField("rgb", T.BinaryType())])
+    stored = pa.RecordBatch.from_pydict({"x": pa.array(range(n), pa.int32()), "png": [sea] * n})
+    files = pa.RecordBatch.from_pydict(
+        {"path": ["N00E000.hgt"] * n, "lat": pa.array([0] * n, pa.int32()), "lng": pa.array(range(n), pa.int32()), "content": [b""] * n}
+    )
+    kernels = [(tile_store._decode_batches(grid, schema, ["x"]), stored, "x"), (hgt._decode_batches(grid), files, "lng")]
+    for kernel, packed, number in kernels:
+        sizes, rows = zip(*((batch.nbytes, batch[number].to_pylist()) for batch in kernel(iter([packed]))), strict=True)
+        assert sum(rows, []) == list(range(n))
+        assert sum(sizes) > 4 * PART_BYTES and max(sizes) < PART_BYTES + (1 << 16)
+
+
 def test_workers_get_few_rasters_at_once_unless_the_session_says_otherwise(spark):
     def sizes(batches):
         for batch in batches:
